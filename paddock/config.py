@@ -77,3 +77,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_date() -> _dt.date:
     """The extract date of a run: today in UTC."""
     return _dt.datetime.now(_dt.timezone.utc).date()
+
+
+def source_tag(root: str) -> str:
+    """A stable folder name for outputs derived from the landing folder ``root``.
+
+    Runs over different landing folders must not share stream checkpoints or
+    warehouse partitions, so each gets its own output folder.
+    """
+    import hashlib
+    import re
+
+    clean = root.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9._-]", "_", clean.rsplit("/", 1)[-1]) or "root"
+    return f"{name}-{hashlib.sha1(clean.encode('utf-8')).hexdigest()[:10]}"
+
+
+def job_area(spark: SparkSession, job: str, root: str) -> str:
+    """Output folder of ``job`` run over the landing folder ``root``."""
+    return output_root(spark, job, source_tag(root))

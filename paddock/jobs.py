@@ -12,7 +12,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.config import apply_job_conf
+from paddock.config import (
+    apply_job_conf,
+    checkpoint_root,
+    job_area,
+    output_root,
+    run_date,
+    source_tag,
+)
 from paddock.functions import (
     blank_to_zero as _blank_to_zero,
     default_missing_time as _default_missing_time,
@@ -22,10 +29,12 @@ from paddock.functions import (
     strip_utc_suffix as _strip_utc_suffix,
 )
 from paddock.operators import aggregates, asof, filters, joins, sets, windows
-from paddock.plans import race_tables, telemetry
+from paddock.plans import checks, loads, model, race_tables, telemetry
 from paddock.schemas import CAR_KEY, LAP_KEY, SESSION_KEY
 from paddock.sources import payloads as pl
-from paddock.sources.tables import read_table
+from paddock.sources import snapshots
+from paddock.sources.tables import read_table, table_path
+from paddock.streaming.ingest import PayloadIngest
 
 # Default parameters of the jobs; callers pass their own.
 DEFAULT_WATERMARK = _dt.date(2021, 7, 1)
@@ -379,3 +388,151 @@ def incremental_race_telemetry(spark: SparkSession, root: str,
 def race_telemetry_export(spark: SparkSession, root: str) -> DataFrame:
     """Race telemetry rendered in the exported text layout."""
     return telemetry.race_telemetry_export(race_telemetry(spark, root))
+
+
+# --------------------------------------------------------------------- model
+
+def _calendar_and_current(spark: SparkSession, root: str):
+    current = _current(spark, root)
+    return race_tables.season_calendar(current), current
+
+
+def normalize_circuits(spark: SparkSession, root: str) -> DataFrame:
+    """Circuit entity table, one row per circuit id."""
+    return model.normalize_circuits(_current(spark, root))
+
+
+def normalize_races(spark: SparkSession, root: str) -> DataFrame:
+    """Race entity table with each race's circuit id."""
+    return model.normalize_races(*_calendar_and_current(spark, root))
+
+
+def normalize_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Driver entity table, one row per driver id."""
+    return model.normalize_drivers(_current(spark, root))
+
+
+def normalize_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Team entity table, one row per constructor id."""
+    return model.normalize_teams(_current(spark, root))
+
+
+def link_driver_qualifying(spark: SparkSession, root: str) -> DataFrame:
+    """Link table between drivers and qualifying sessions."""
+    return model.link_driver_qualifying(_current(spark, root))
+
+
+def link_race_team(spark: SparkSession, root: str) -> DataFrame:
+    """Link table of the teams in each race."""
+    return model.link_race_team(_current(spark, root))
+
+
+def driver_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers' championship as of each race."""
+    return model.driver_standings(*_calendar_and_current(spark, root))
+
+
+def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Constructors' championship as of each race."""
+    return model.constructor_standings(*_calendar_and_current(spark, root))
+
+
+def payload_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled rounds lacking a payload, and payload races the schedule lacks."""
+    return checks.payload_coverage(_current(spark, root), read_table(spark, root, "event_schedule"))
+
+
+def result_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Result values that changed between successive fetches of a race."""
+    return checks.result_corrections(_good(spark, root))
+
+
+# ----------------------------------------------------------- loads and sinks
+
+def full_race_load(spark: SparkSession, root: str, area: str | None = None,
+                   extract_date: _dt.date | None = None) -> DataFrame:
+    """Full load of season, qualifying and results: snapshots, then staging."""
+    classified = classified_payloads(spark, root)
+    current = pl.current_payloads(pl.good_payloads(classified))
+    return loads.full_race_load(
+        spark, classified, current, read_table(spark, root, "session_results"),
+        read_table(spark, root, "event_schedule"),
+        area or job_area(spark, "race_load", root), extract_date or run_date())
+
+
+def write_snapshot(spark: SparkSession, root: str, area: str | None = None,
+                   extract_date: _dt.date | None = None) -> DataFrame:
+    """Write the qualifying table as a dated Full snapshot and read it back as text."""
+    area = area or job_area(spark, "qualifying_snapshot", root)
+    extract_date = extract_date or run_date()
+    table = loads.qualifying_export(race_tables.qualifying_results(_current(spark, root)))
+    snap_root = f"{area}/snapshots"
+    snapshots.write_snapshot(table, snap_root, "qualifying", "Full", extract_date)
+    back = (spark.read.options(**snapshots.CSV_OPTIONS).option("basePath", snap_root)
+            .csv(snapshots.snapshot_path(snap_root, "qualifying", "Full", extract_date)))
+    return back.select(*loads.QUALIFYING_EXPORT_COLUMNS, "table_name", "load_type",
+                       F.col("extract_date").cast("date"))
+
+
+def snapshot_manifest(spark: SparkSession, root: str, area: str | None = None,
+                      extract_date: _dt.date | None = None) -> DataFrame:
+    """Run the full race load, then list the snapshots it wrote for the run date."""
+    area = area or job_area(spark, "race_load", root)
+    extract_date = extract_date or run_date()
+    full_race_load(spark, root, area, extract_date)
+    return snapshots.snapshot_manifest(spark, f"{area}/snapshots", extract_date)
+
+
+def load_staging(spark: SparkSession, root: str, area: str | None = None,
+                 extract_date: _dt.date | None = None) -> DataFrame:
+    """Snapshot the season table, then load that Full snapshot into typed staging."""
+    area = area or job_area(spark, "season_staging", root)
+    extract_date = extract_date or run_date()
+    season = loads.season_export(race_tables.season_calendar(_current(spark, root)))
+    snapshots.write_snapshot(season, f"{area}/snapshots", "season", "Full", extract_date)
+    return loads.stage_snapshot(spark, area, "season", "Full", extract_date, loads.SEASON_SCHEMA)
+
+
+def publish_standings(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
+    """Publish driver standings to the warehouse and read them back."""
+    area = area or job_area(spark, "warehouse", root)
+    return loads.publish_standings(spark, driver_standings(spark, root), area)
+
+
+def model_refresh(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
+    """Write entity, link and standings tables and publish the standings."""
+    area = area or job_area(spark, "model", root)
+    return loads.model_refresh(spark, _current(spark, root), area)
+
+
+def full_telemetry_load(spark: SparkSession, root: str, area: str | None = None,
+                        extract_date: _dt.date | None = None) -> DataFrame:
+    """Build both telemetry tables for every session and write Full snapshots."""
+    tables = {"quali_telemetry": quali_telemetry(spark, root),
+              "race_telemetry": race_telemetry(spark, root)}
+    return loads.telemetry_load(spark, tables, telemetry_gaps(spark, root),
+                                area or job_area(spark, "telemetry_load", root), "Full",
+                                extract_date or run_date())
+
+
+def incremental_telemetry_load(spark: SparkSession, root: str, watermark=DEFAULT_WATERMARK,
+                               area: str | None = None,
+                               extract_date: _dt.date | None = None) -> DataFrame:
+    """Build both telemetry tables for events after the watermark; write Incremental snapshots."""
+    tables = {"quali_telemetry": incremental_quali_telemetry(spark, root, watermark),
+              "race_telemetry": incremental_race_telemetry(spark, root, watermark)}
+    return loads.telemetry_load(spark, tables, None,
+                                area or job_area(spark, "telemetry_load", root), "Incremental",
+                                extract_date or run_date())
+
+
+def payload_stream_ingest(spark: SparkSession, root: str, area: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Stream the landed payloads into keyed result and qualifying tables; return results."""
+    apply_job_conf(spark)
+    tag = source_tag(root)
+    area = area or output_root(spark, "payload_stream", tag)
+    checkpoint = checkpoint or checkpoint_root(spark, "payload_stream", tag)
+    ingest = PayloadIngest(spark, table_path(root, "race_payloads"), area, checkpoint)
+    ingest.run_available()
+    return ingest.read_results()

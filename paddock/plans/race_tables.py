@@ -159,17 +159,19 @@ INCREMENTAL_QUALIFYING_COLUMNS = [
     "driver_identifier", "quali_pos", "team_name", "q1_ms", "q2_ms", "q3_ms"]
 
 
-def incremental_qualifying(current: DataFrame, watermark=None) -> DataFrame:
+def incremental_qualifying(current: DataFrame, watermark=None,
+                           keep_version: bool = False) -> DataFrame:
     """Qualifying entries of races dated strictly after ``watermark``.
 
     A null watermark keeps every race. Uses the entry's car ``number``.
+    ``keep_version`` adds the payload's fetched_at and fetch_id.
     """
     races = race_rows(current.filter(F.col("endpoint") == "qualifying"))
     races = after_watermark(races.withColumn("quali_date", to_date("race.date")),
                             "quali_date", watermark)
     entries = races.select("*", F.explode("race.QualifyingResults").alias("entry"))
     race, e = F.col("race"), F.col("entry")
-    return entries.select(
+    cols = [
         "series",
         race["raceName"].alias("race_id"),
         "quali_date", "season_year", "race_round",
@@ -181,7 +183,10 @@ def incremental_qualifying(current: DataFrame, watermark=None) -> DataFrame:
         lap_text_to_ms(e["Q1"]).alias("q1_ms"),
         lap_text_to_ms(e["Q2"]).alias("q2_ms"),
         lap_text_to_ms(e["Q3"]).alias("q3_ms"),
-    )
+    ]
+    if keep_version:
+        cols += ["fetched_at", "fetch_id"]
+    return entries.select(*cols)
 
 
 INCREMENTAL_RESULTS_COLUMNS = [
