@@ -530,9 +530,10 @@ def payload_stream_ingest(spark: SparkSession, root: str, area: str | None = Non
                           checkpoint: str | None = None) -> DataFrame:
     """Stream the landed payloads into keyed result and qualifying tables; return results."""
     apply_job_conf(spark)
-    tag = source_tag(root)
-    area = area or output_root(spark, "payload_stream", tag)
-    checkpoint = checkpoint or checkpoint_root(spark, "payload_stream", tag)
+    area = area or output_root(spark, "payload_stream", source_tag(root))
+    # The checkpoint belongs to the tables it fills: a new table folder gets
+    # a new checkpoint, so it is loaded from the first landed file on.
+    checkpoint = checkpoint or checkpoint_root(spark, "payload_stream", source_tag(area))
     ingest = PayloadIngest(spark, table_path(root, "race_payloads"), area, checkpoint)
     ingest.run_available()
     return ingest.read_results()
