@@ -35,6 +35,11 @@ def _expand(text: str, seen: tuple[str, ...] = ()) -> str:
     return "\n".join(out)
 
 
+def expand(text: str) -> str:
+    """Expand ``-- @include`` lines of SQL text with the library's fragments."""
+    return _expand(text)
+
+
 def reference_sql(name: str) -> str | None:
     """The reference SQL of job ``name`` with fragments expanded, or None."""
     path = _index().get(name)
