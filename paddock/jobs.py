@@ -71,6 +71,8 @@ def scan_race_payloads(spark: SparkSession, root: str) -> DataFrame:
                 .when(F.col("endpoint") == "results", size(r["Results"])))
 
     ok = F.col("parsed")
+    # Repeated landings of a fetch give identical rows; collapse the narrow
+    # report rows rather than the bodies.
     return parsed.select(
         "fetch_id", "endpoint", "http_status", "parsed",
         F.when(ok, mr["series"]).alias("body_series"),
@@ -79,7 +81,7 @@ def scan_race_payloads(spark: SparkSession, root: str) -> DataFrame:
         F.when(ok & races.isNotNull(), F.size(races)).alias("n_races"),
         F.when(ok & races.isNotNull(),
                F.aggregate(races, F.lit(0), lambda acc, r: acc + entries(r))).alias("n_entries"),
-    )
+    ).distinct()
 
 
 def quarantine_payloads(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Landed results-API payloads: scan, parse, validate and pick versions.
 
 A landed row is one fetch of one URL. Retried landings repeat a fetch_id with
-identical content, so rows are de-duplicated by fetch_id first. Bodies are
-parsed once with the declared schema and carried as a struct.
+identical content. Bodies are parsed once, row by row, with the declared
+schema and carried as a struct; repeated landings classify identically, so
+they are collapsed where it is cheap: on narrow columns for reports, and by
+the per-race version pick for the current payloads.
 """
 
 from __future__ import annotations
@@ -26,9 +28,8 @@ RESULT_REQUIRED = ("grid", "points", "status")
 
 
 def landed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct landed fetches; exact repeats of a fetch_id count once."""
-    raw = read_table(spark, root, "race_payloads")
-    return raw.dropDuplicates(["fetch_id"])
+    """Landed fetches as landed; a retried landing repeats its fetch_id."""
+    return read_table(spark, root, "race_payloads")
 
 
 def parse_payloads(landed: DataFrame) -> DataFrame:
@@ -90,10 +91,11 @@ def classify_payloads(landed: DataFrame) -> DataFrame:
 
 
 def quarantine_payloads(classified: DataFrame) -> DataFrame:
-    """Bad landed rows with their single reject reason."""
+    """Distinct bad landed rows with their single reject reason."""
     return (classified.filter(F.col("reject_reason").isNotNull())
             .select("fetch_id", "series", "season", "round", "endpoint", "fetched_at",
-                    "reject_reason"))
+                    "reject_reason")
+            .distinct())
 
 
 def good_payloads(classified: DataFrame) -> DataFrame:
@@ -110,16 +112,15 @@ def good_payloads(classified: DataFrame) -> DataFrame:
 def current_payloads(good: DataFrame) -> DataFrame:
     """The payload in force per race and endpoint: latest fetched_at, then larger fetch_id.
 
-    The winner is found by a grouped max over a narrow (fetched_at, fetch_id)
-    struct, which pre-aggregates on the map side, so a race fetched very often
-    does not put all its payloads into one task. Bodies then join back on the
-    full key plus fetch_id.
+    One grouped ``max_by`` over the race key: it pre-aggregates on the map
+    side, so a race fetched very often (or landed many times) is reduced
+    before the shuffle instead of loading one task, and repeated landings of
+    the winning fetch collapse to one row.
     """
     key = ["series", "season_year", "race_round", "endpoint"]
-    winners = (good.groupBy(*key)
-               .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w"))
-               .select(*key, F.col("w.fetch_id").alias("fetch_id")))
-    return good.join(winners, [*key, "fetch_id"], "left_semi")
+    version = F.struct("fetched_at", "fetch_id")
+    pick = F.max_by(F.struct("fetch_id", "fetched_at", "races"), version).alias("w")
+    return good.groupBy(*key).agg(pick).select(*key, "w.fetch_id", "w.fetched_at", "w.races")
 
 
 def race_rows(payloads: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ RESULTS_STREAM_COLUMNS = [*race_tables.INCREMENTAL_RESULTS_COLUMNS, *VERSION]
 
 def batch_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Quarantined rows, result rows and qualifying rows of one landed batch."""
-    classified = pl.classify_payloads(batch.dropDuplicates(["fetch_id"]))
+    classified = pl.classify_payloads(batch)
     good = pl.good_payloads(classified)
     # Every good payload counts here, not only the newest per race: the
     # upsert keeps the newest version of each key across all batches.
