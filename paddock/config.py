@@ -74,6 +74,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where several branches of one plan read the same derived table: it
+    is computed once, survives executor loss, and cuts the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_date() -> _dt.date:
     """The extract date of a run: today in UTC."""
     return _dt.datetime.now(_dt.timezone.utc).date()

@@ -281,8 +281,7 @@ def lap_weather(spark: SparkSession, root: str) -> DataFrame:
 def lap_samples(spark: SparkSession, root: str) -> DataFrame:
     """Each car sample with the lap that covers it."""
     laps = _distinct_laps(spark, root, "LapStartTime", "Time")
-    samples = read_table(spark, root, "samples",
-                         [*CAR_KEY, "SessionTime", *asof.SAMPLE_FIELDS]).distinct()
+    samples = read_table(spark, root, "samples", [*CAR_KEY, "SessionTime", *asof.SAMPLE_FIELDS])
     return asof.lap_samples(laps, samples)
 
 
