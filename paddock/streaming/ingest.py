@@ -63,7 +63,8 @@ class PayloadIngest:
             # as its folder filtered to that file name.
             folder, name = source.rsplit("/", 1)
             return reader.option("pathGlobFilter", name).parquet(folder)
-        return reader.parquet(source)
+        # Landing folders may nest files in sub-folders (by day, by batch).
+        return reader.option("recursiveFileLookup", "true").parquet(source)
 
     def _upsert(self, store: VersionedTable, rows: DataFrame, columns: list[str],
                 batch_id: int) -> None:
