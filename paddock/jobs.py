@@ -29,7 +29,7 @@ from paddock.functions import (
     strip_utc_suffix as _strip_utc_suffix,
 )
 from paddock.operators import aggregates, asof, filters, joins, sets, windows
-from paddock.plans import checks, loads, model, race_tables, telemetry
+from paddock.plans import checks, lap_analysis, loads, model, race_tables, telemetry
 from paddock.schemas import CAR_KEY, LAP_KEY, SESSION_KEY
 from paddock.sources import payloads as pl
 from paddock.sources import snapshots
@@ -538,3 +538,18 @@ def payload_stream_ingest(spark: SparkSession, root: str, area: str | None = Non
     ingest = PayloadIngest(spark, table_path(root, "race_payloads"), area, checkpoint)
     ingest.run_available()
     return ingest.read_results()
+
+
+# -------------------------------------------------------------- lap analysis
+
+def stint_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Tyre stints of every car in every session."""
+    laps = _distinct_laps(spark, root, "Stint", "Compound", "LapTime", "TyreLife")
+    return lap_analysis.stint_summary(laps)
+
+
+def lap_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
+    """Every timed qualifying lap against the session's pole lap."""
+    laps = (read_table(spark, root, "laps").filter(F.col("session_type") == "Q")
+            .select(*LAP_KEY, "LapTime", "LapStartTime").distinct())
+    return lap_analysis.lap_gap_to_pole(laps)
