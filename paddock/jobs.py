@@ -16,6 +16,7 @@ from paddock.config import (
     apply_job_conf,
     checkpoint_root,
     job_area,
+    materialize,
     output_root,
     run_date,
     source_tag,
@@ -453,7 +454,9 @@ def result_corrections(spark: SparkSession, root: str) -> DataFrame:
 def full_race_load(spark: SparkSession, root: str, area: str | None = None,
                    extract_date: _dt.date | None = None) -> DataFrame:
     """Full load of season, qualifying and results: snapshots, then staging."""
-    classified = classified_payloads(spark, root)
+    # Parse once for the quarantine and all three tables; the raw body text
+    # is not carried into the copy.
+    classified = materialize(classified_payloads(spark, root).drop("body"))
     current = pl.current_payloads(pl.good_payloads(classified))
     return loads.full_race_load(
         spark, classified, current, read_table(spark, root, "session_results"),
@@ -503,7 +506,7 @@ def publish_standings(spark: SparkSession, root: str, area: str | None = None) -
 def model_refresh(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
     """Write entity, link and standings tables and publish the standings."""
     area = area or job_area(spark, "model", root)
-    return loads.model_refresh(spark, _current(spark, root), area)
+    return loads.model_refresh(spark, materialize(_current(spark, root)), area)
 
 
 def full_telemetry_load(spark: SparkSession, root: str, area: str | None = None,

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.config import materialize
 from paddock.functions import format_lap_time, plain_text
 from paddock.operators.aggregates import load_watermark
 from paddock.operators.changes import capture_changes, upsert
@@ -154,6 +155,7 @@ def incremental_race_load(spark: SparkSession, current: DataFrame, area: str,
     affected seasons are recomputed and republished. Returns one row per
     table and change kind with a non-zero count; a replay returns none.
     """
+    current = materialize(current)
     plans = {
         "qualifying": (race_tables.incremental_qualifying, INCREMENTAL_QUALIFYING_SCHEMA),
         "results": (race_tables.incremental_results, INCREMENTAL_RESULTS_SCHEMA),
