@@ -28,13 +28,15 @@ from paddock.functions import (
     position_change as _position_change,
     season_of as _season_of,
     strip_utc_suffix as _strip_utc_suffix,
+    to_date,
+    to_int,
 )
 from paddock.operators import aggregates, asof, filters, joins, sets, windows
 from paddock.plans import checks, lap_analysis, loads, model, race_tables, telemetry
 from paddock.schemas import CAR_KEY, LAP_KEY, SESSION_KEY
 from paddock.sources import payloads as pl
 from paddock.sources import snapshots
-from paddock.sources.tables import read_table, table_path
+from paddock.sources.tables import read_table, scan_session_tables, table_path
 from paddock.streaming.ingest import PayloadIngest
 
 # Default parameters of the jobs; callers pass their own.
@@ -45,7 +47,7 @@ DEFAULT_SEASONS = (2022, 2024)
 # ---------------------------------------------------------------- payloads
 
 def classified_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct landed fetches, parsed, with their reject reason."""
+    """Landed fetches, parsed, each with its reject reason (null when good)."""
     apply_job_conf(spark)
     return pl.classify_payloads(pl.landed_payloads(spark, root))
 
@@ -103,10 +105,10 @@ def flatten_entries(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(
         "series", "season_year", "race_round", "endpoint", "entry_index",
         F.col("race.raceName").alias("race_name"),
-        race_tables.to_date("race.date").alias("race_date"),
+        to_date("race.date").alias("race_date"),
         e["Driver"]["driverId"].alias("driver_ref"),
         e["Constructor"]["constructorId"].alias("constructor_ref"),
-        race_tables.to_int(e["position"]).alias("position"),
+        to_int(e["position"]).alias("position"),
     )
 
 
@@ -195,11 +197,9 @@ def blank_to_zero(spark: SparkSession, root: str) -> DataFrame:
 
 def position_change(spark: SparkSession, root: str) -> DataFrame:
     """Places gained from grid to finish of each race result, as text."""
-    rows = (read_table(spark, root, "session_results")
-            .filter(F.col("session_type") == "R")
-            .select("series", "season_year", "race_round", "DriverNumber", "GridPosition",
-                    "Position")
-            .distinct())
+    rows = scan_session_tables(spark, root, "session_results", "R",
+                               ["series", "season_year", "race_round", "DriverNumber",
+                                "GridPosition", "Position"]).distinct()
     return rows.select("series", "season_year", "race_round", "DriverNumber",
                        _position_change("GridPosition", "Position").alias("pos_change"))
 
@@ -295,8 +295,8 @@ def driver_fastest_lap(spark: SparkSession, root: str) -> DataFrame:
 
 def session_pole_lap(spark: SparkSession, root: str) -> DataFrame:
     """The fastest lap of each qualifying session."""
-    laps = (read_table(spark, root, "laps").filter(F.col("session_type") == "Q")
-            .select(*LAP_KEY, "LapTime", "LapStartTime").distinct())
+    laps = scan_session_tables(spark, root, "laps", "Q",
+                               [*LAP_KEY, "LapTime", "LapStartTime"]).distinct()
     return windows.session_pole_lap(laps).drop("session_type")
 
 
@@ -311,7 +311,9 @@ def pit_duration(spark: SparkSession, root: str) -> DataFrame:
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
     """Race results of every season as per-season batches, bag-unioned."""
     cols = ["series", "season_year", "race_round", "DriverNumber", "Position", "Points"]
-    res = read_table(spark, root, "session_results").filter(F.col("session_type") == "R")
+    res = scan_session_tables(spark, root, "session_results", "R")
+    # One batch per season: the season list (tens of values) is all that
+    # reaches the driver; each batch is its own pushed-down scan.
     seasons = [r[0] for r in res.select("season_year").distinct().orderBy("season_year").collect()]
     batches = [res.filter(F.col("season_year").eqNullSafe(s)).select(*cols) for s in seasons]
     if not batches:
@@ -553,6 +555,6 @@ def stint_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def lap_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
     """Every timed qualifying lap against the session's pole lap."""
-    laps = (read_table(spark, root, "laps").filter(F.col("session_type") == "Q")
-            .select(*LAP_KEY, "LapTime", "LapStartTime").distinct())
+    laps = scan_session_tables(spark, root, "laps", "Q",
+                               [*LAP_KEY, "LapTime", "LapStartTime"]).distinct()
     return lap_analysis.lap_gap_to_pole(laps)
