@@ -32,6 +32,31 @@ def landed_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "race_payloads")
 
 
+# Landed JSON files are named <series>/<season>/<round>/<endpoint>.json.
+PAYLOAD_FILE_PATTERN = r"([^/]+)/([^/]+)/([^/]+)/(qualifying|results)\.json$"
+
+
+def scan_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed JSON documents (one per file) in the landed-payload layout.
+
+    Each file is one fetch, read whole. The URL segments come from the file
+    path, fetched_at is the file's modification time, fetch_id a 64-bit hash
+    of the path, and http_status 200 (only successful fetches land as
+    files). Files that do not follow the naming pattern are ignored.
+    """
+    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+             .text(path)
+             .select(F.col("value").alias("body"),
+                     F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_modification_time").alias("fetched_at")))
+    seg = [F.regexp_extract("file_path", PAYLOAD_FILE_PATTERN, i) for i in range(1, 5)]
+    return (files.filter(F.col("file_path").rlike(PAYLOAD_FILE_PATTERN))
+            .select(F.xxhash64("file_path").alias("fetch_id"),
+                    seg[0].alias("series"), seg[1].alias("season"), seg[2].alias("round"),
+                    seg[3].alias("endpoint"), F.col("file_path").alias("url"),
+                    F.lit(200).alias("http_status"), "fetched_at", "body"))
+
+
 def parse_payloads(landed: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``parsed`` (body is a JSON object)."""
     doc = F.from_json("body", schemas.BODY,

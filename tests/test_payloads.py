@@ -100,3 +100,17 @@ def test_result_corrections(spark):
     got = sorted((r["driver_no"], r["old_position"], r["new_position"]) for r in out.collect())
     assert got == [("1", 1, 2), ("2", 2, 1)]
     assert {str(r["corrected_at"]) for r in out.collect()} == {"2021-03-09 20:00:00"}
+
+
+def test_payload_files_feed_the_same_tables(spark, tmp_path):
+    r = race(2021, 3, "2021-04-18", "Results", [result("AAA", "1", "t1", 1, "25")])
+    folder = tmp_path / "landing" / "f9" / "2021" / "3"
+    folder.mkdir(parents=True)
+    (folder / "results.json").write_text(body(2021, 3, [r]), encoding="utf-8")
+    (folder / "notes.txt").write_text("not a payload", encoding="utf-8")
+    landed_files = pl.scan_payload_files(spark, str(tmp_path / "landing"))
+    assert landed_files.columns == [f.name for f in pl.schemas.RACE_PAYLOADS.fields]
+    cur = pl.current_payloads(pl.good_payloads(pl.classify_payloads(landed_files)))
+    rows = race_tables.season_calendar(cur).collect()
+    assert [(x["series"], x["season_year"], x["race_round"], x["race_time"]) for x in rows] == \
+        [("f9", 2021, 3, "15:00:00")]
