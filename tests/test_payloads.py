@@ -1,6 +1,5 @@
 """Payload validation, versions and the tables built from them."""
 
-from pyspark.sql import functions as F
 
 from paddock.plans import checks, race_tables
 from paddock.sources import payloads as pl
