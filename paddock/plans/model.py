@@ -38,9 +38,11 @@ def normalize_circuits(current: DataFrame) -> DataFrame:
 
 def normalize_races(calendar: DataFrame, current: DataFrame) -> DataFrame:
     """One row per calendar race with the circuit id of its results payload."""
+    # A deterministic pick (not an arbitrary first row), so a recomputed
+    # stage after an executor loss gives the same answer.
     circuits = (race_rows(current.filter(F.col("endpoint") == "results"))
-                .select(*RACE_KEY, F.col("race.Circuit.circuitId").alias("circuit_ref"))
-                .dropDuplicates(RACE_KEY))
+                .groupBy(*RACE_KEY)
+                .agg(F.min("race.Circuit.circuitId").alias("circuit_ref")))
     return calendar.join(circuits, RACE_KEY, "left").select(
         *RACE_KEY, "race_name", "race_date", "race_time", "circuit_ref")
 
@@ -112,7 +114,7 @@ def standings(entries: DataFrame, races: DataFrame, competitor: str) -> DataFram
                 .agg(F.sum("points").alias("race_points"),
                      F.max(F.col("win").cast("int")).alias("race_win")))
     first = per_race.groupBy(*season, competitor).agg(F.min("race_round").alias("first_round"))
-    race_list = races.select(*RACE_KEY, "race_date").dropDuplicates(RACE_KEY)
+    race_list = races.groupBy(*RACE_KEY).agg(F.min("race_date").alias("race_date"))
     # One row per competitor and race of the season from its first race on:
     # exactly the rows of the result, no wider.
     grid = (first.join(race_list, season)
