@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Delete checkpoint files once the plans that used them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -37,10 +39,22 @@ def build_session(master: str | None = None, app_name: str = "paddock",
     return builder.getOrCreate()
 
 
+# Runtime settings every job relies on: UTC clocks and partition-level
+# overwrite change results; adaptive execution (partition coalescing,
+# skewed-join splitting, runtime join choice) keeps hot keys from stalling.
+JOB_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
 def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the settings that change results: UTC clocks, dynamic overwrite."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    """Set the runtime settings the jobs rely on in ``spark``'s session."""
+    for key, value in JOB_CONF.items():
+        spark.conf.set(key, value)
 
 
 def _join(base: str, *parts: str) -> str:
