@@ -2,8 +2,8 @@
 
     python -m paddock <job> <landing folder> [--out <folder>] [--show N]
 
-With ``--out`` the job's result is written there as Parquet (replacing what
-is there); otherwise its first rows are printed. Jobs that write snapshots,
+With ``--out`` the job's result is written there as Parquet (the folder must
+not exist yet); otherwise its first rows are printed. Jobs that write snapshots,
 staging or warehouse tables do so below the session's output root either way.
 """
 
@@ -26,13 +26,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="paddock", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("root", help="folder holding the landed tables")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
     spark = build_session()
     result = getattr(jobs, args.job)(spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
