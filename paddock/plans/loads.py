@@ -82,6 +82,10 @@ INCREMENTAL_RESULTS_SCHEMA = T.StructType([
 
 STANDINGS_COLUMNS = ["series", "season_year", "race_round", "race_date", "driver_ref",
                      "points", "wins", "position"]
+CONSTRUCTOR_STANDINGS_COLUMNS = ["series", "season_year", "race_round", "race_date", "team_ref",
+                                 "points", "wins", "position"]
+PUBLISHED = {"driver_standings": STANDINGS_COLUMNS,
+             "constructor_standings": CONSTRUCTOR_STANDINGS_COLUMNS}
 
 
 def season_export(calendar: DataFrame) -> DataFrame:
@@ -185,12 +189,14 @@ def incremental_race_load(spark: SparkSession, current: DataFrame, area: str,
 
 def refresh_standings(spark: SparkSession, current: DataFrame, seasons: DataFrame,
                       area: str) -> None:
-    """Recompute and republish the driver standings of ``seasons`` (all series),
-    replacing only their warehouse partitions."""
+    """Recompute and republish both standings tables for ``seasons`` (all
+    series), replacing only their warehouse partitions."""
     scoped = current.join(seasons, "season_year", "left_semi")
     calendar = race_tables.season_calendar(scoped)
-    publish(model.driver_standings(calendar, scoped).select(*STANDINGS_COLUMNS),
-            f"{area}/warehouse/driver_standings")
+    tables = {"driver_standings": model.driver_standings(calendar, scoped),
+              "constructor_standings": model.constructor_standings(calendar, scoped)}
+    for name, df in tables.items():
+        publish(df.select(*PUBLISHED[name]), f"{area}/warehouse/{name}")
 
 
 MODEL_TABLES = ("normalize_circuits", "normalize_races", "normalize_drivers", "normalize_teams",
@@ -214,16 +220,16 @@ def build_model(current: DataFrame) -> dict[str, DataFrame]:
 
 
 def model_refresh(spark: SparkSession, current: DataFrame, area: str) -> DataFrame:
-    """Write every model table as a new version, publish the driver standings
-    to the warehouse, and return each table's row count."""
+    """Write every model table as a new version, publish both standings
+    tables to the warehouse, and return each table's row count."""
     counts = []
     for name, df in build_model(current).items():
         store = VersionedTable(spark, f"{area}/model/{name}")
         version = store.write(df)
         counts.append((name, spark.read.parquet(store.path(version)).count()))
-        if name == "driver_standings":
-            publish(spark.read.parquet(store.path(version)).select(*STANDINGS_COLUMNS),
-                    f"{area}/warehouse/driver_standings")
+        if name in PUBLISHED:
+            publish(spark.read.parquet(store.path(version)).select(*PUBLISHED[name]),
+                    f"{area}/warehouse/{name}")
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
