@@ -42,3 +42,21 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_bag(one, many)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_model_has_no_orphan_keys(spark, folder):
+    root = data_root(folder)
+    drivers = jobs.normalize_drivers(spark, root).select("driver_ref")
+    teams = jobs.normalize_teams(spark, root).select("team_ref")
+    circuits = jobs.normalize_circuits(spark, root).select("circuit_ref")
+    checks = [
+        (jobs.link_driver_qualifying(spark, root), drivers, "driver_ref"),
+        (jobs.link_driver_qualifying(spark, root), teams, "team_ref"),
+        (jobs.link_race_team(spark, root), teams, "team_ref"),
+        (jobs.driver_standings(spark, root), drivers, "driver_ref"),
+        (jobs.constructor_standings(spark, root), teams, "team_ref"),
+        (jobs.normalize_races(spark, root), circuits, "circuit_ref"),
+    ]
+    for child, parent, key in checks:
+        assert child.join(parent, key, "left_anti").count() == 0, key
