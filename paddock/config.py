@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Delete checkpoint files once the plans that used them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batch jobs need no web UI.
+    "spark.ui.enabled": "false",
 }
 
 

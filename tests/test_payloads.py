@@ -16,6 +16,8 @@ def test_reject_reasons_in_order(spark):
     del no_time["time"]
     no_grid = result("BBB", "2", "t2", 2, "18")
     del no_grid["grid"]
+    # Made-up landings, several deliberately broken (truncated JSON, an HTML
+    # error page, missing keys), one per reject reason.
     rows = [
         (1, 2021, 1, "results", 503, "2021-03-07 20:00:00", body(2021, 1, [good_race])),
         (2, 2021, 1, "results", 200, "2021-03-07 20:00:00", '{"MRData":'),
