@@ -36,6 +36,7 @@ from paddock.plans import checks, lap_analysis, loads, model, race_tables, telem
 from paddock.schemas import CAR_KEY, LAP_KEY, SESSION_KEY
 from paddock.sources import payloads as pl
 from paddock.sources import snapshots
+from paddock.sources.store import table_generation
 from paddock.sources.tables import read_table, scan_session_tables, table_path
 from paddock.streaming.ingest import PayloadIngest
 
@@ -537,9 +538,12 @@ def payload_stream_ingest(spark: SparkSession, root: str, area: str | None = Non
     """Stream the landed payloads into keyed result and qualifying tables; return results."""
     apply_job_conf(spark)
     area = area or output_root(spark, "payload_stream", source_tag(root))
-    # The checkpoint belongs to the tables it fills: a new table folder gets
-    # a new checkpoint, so it is loaded from the first landed file on.
-    checkpoint = checkpoint or checkpoint_root(spark, "payload_stream", source_tag(area))
+    # The checkpoint belongs to the tables it fills: it is named after a
+    # generation id kept inside the table folder, so tables that are created
+    # afresh (or recreated after removal) are loaded from the first landed
+    # file on, never from a checkpoint of tables that no longer exist.
+    checkpoint = checkpoint or checkpoint_root(spark, "payload_stream", source_tag(area),
+                                               table_generation(spark, area))
     ingest = PayloadIngest(spark, table_path(root, "race_payloads"), area, checkpoint)
     ingest.run_available()
     return ingest.read_results()

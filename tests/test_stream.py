@@ -43,3 +43,10 @@ def test_late_older_fetch_never_wins(spark, tmp_path):
         .write.parquet(str(source / "b"))
     ingest.run_available()
     assert [str(r["points"]) for r in ingest.read_results().collect()] == ["12.5"]
+
+
+def test_recreated_tables_get_a_fresh_checkpoint(spark, tmp_path):
+    from paddock.sources.store import table_generation
+    first = table_generation(spark, str(tmp_path / "a"))
+    assert table_generation(spark, str(tmp_path / "a")) == first
+    assert table_generation(spark, str(tmp_path / "b")) != first
