@@ -221,15 +221,25 @@ def build_model(current: DataFrame) -> dict[str, DataFrame]:
 
 def model_refresh(spark: SparkSession, current: DataFrame, area: str) -> DataFrame:
     """Write every model table as a new version, publish both standings
-    tables to the warehouse, and return each table's row count."""
-    counts = []
-    for name, df in build_model(current).items():
+    tables to the warehouse, and return each table's row count.
+
+    The tables are independent and small next to their inputs, so they are
+    written by concurrent Spark jobs (each to its own folder); an error in
+    any of them fails the refresh.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def refresh(name: str, df: DataFrame) -> tuple[str, int]:
         store = VersionedTable(spark, f"{area}/model/{name}")
         version = store.write(df)
-        counts.append((name, spark.read.parquet(store.path(version)).count()))
+        written = spark.read.parquet(store.path(version))
         if name in PUBLISHED:
-            publish(spark.read.parquet(store.path(version)).select(*PUBLISHED[name]),
-                    f"{area}/warehouse/{name}")
+            publish(written.select(*PUBLISHED[name]), f"{area}/warehouse/{name}")
+        return name, written.count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(refresh, n, df) for n, df in build_model(current).items()]
+        counts = [f.result() for f in futures]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
