@@ -15,6 +15,7 @@ restart resumes with unseen files only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from paddock import schemas
@@ -83,17 +84,26 @@ class PayloadIngest:
         self._upsert(self.results, results, RESULTS_STREAM_COLUMNS, batch_id)
         self._upsert(self.qualifying, qualifying, QUALIFYING_STREAM_COLUMNS, batch_id)
 
+    def _writer(self):
+        return (self._stream().writeStream
+                .foreachBatch(self.process_batch)
+                .option("checkpointLocation", self.checkpoint))
+
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every landed file not yet consumed, then stop."""
-        query = (self._stream().writeStream
-                 .foreachBatch(self.process_batch)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True)
-                 .start())
+        query = self._writer().trigger(availableNow=True).start()
         query.awaitTermination(timeout_s)
         if query.exception() is not None:
             raise query.exception()
 
+    def start(self, every: str = "1 minute") -> StreamingQuery:
+        """Run continuously, picking up newly landed files every ``every``.
+
+        Returns the running query; stop it with ``query.stop()``. A restart
+        with the same checkpoint resumes where it stopped.
+        """
+        return self._writer().trigger(processingTime=every).start()
+
     def read_results(self) -> DataFrame:
         """The results table after the processed batches, in the incremental layout."""
         df = self.results.read()

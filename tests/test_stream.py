@@ -50,3 +50,21 @@ def test_recreated_tables_get_a_fresh_checkpoint(spark, tmp_path):
     first = table_generation(spark, str(tmp_path / "a"))
     assert table_generation(spark, str(tmp_path / "a")) == first
     assert table_generation(spark, str(tmp_path / "b")) != first
+
+
+def test_continuous_query_picks_up_new_files(spark, tmp_path):
+    source = tmp_path / "landing"
+    first = race(2021, 1, "2021-03-07", "Results", [result("AAA", "1", "t1", 1, "25")])
+    second = race(2021, 2, "2021-03-21", "Results", [result("AAA", "1", "t1", 2, "18")])
+    landed(spark, [(1, 2021, 1, "results", 200, "2021-03-07 20:00:00", body(2021, 1, [first]))]) \
+        .write.parquet(str(source / "a"))
+    ingest = PayloadIngest(spark, str(source), str(tmp_path / "t"), str(tmp_path / "c"))
+    query = ingest.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        landed(spark, [(2, 2021, 2, "results", 200, "2021-03-21 20:00:00",
+                        body(2021, 2, [second]))]).write.parquet(str(source / "b"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["race_round"] for r in ingest.read_results().collect()) == [1, 2]
