@@ -199,11 +199,6 @@ def refresh_standings(spark: SparkSession, current: DataFrame, seasons: DataFram
         publish(df.select(*PUBLISHED[name]), f"{area}/warehouse/{name}")
 
 
-MODEL_TABLES = ("normalize_circuits", "normalize_races", "normalize_drivers", "normalize_teams",
-                "link_driver_qualifying", "link_race_team", "driver_standings",
-                "constructor_standings")
-
-
 def build_model(current: DataFrame) -> dict[str, DataFrame]:
     """Entity, link and standings tables from the current payloads."""
     calendar = race_tables.season_calendar(current)
@@ -250,9 +245,6 @@ def publish_standings(spark: SparkSession, standings: DataFrame, area: str) -> D
     return spark.read.parquet(path).select(*STANDINGS_COLUMNS)
 
 
-TELEMETRY_TABLES = ("quali_telemetry", "race_telemetry")
-
-
 def telemetry_load(spark: SparkSession, tables: dict[str, DataFrame], gaps: DataFrame | None,
                    area: str, load_type: str, extract_date: _dt.date) -> DataFrame:
     """Write each telemetry table as a snapshot and count what was written,

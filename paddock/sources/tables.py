@@ -43,7 +43,3 @@ def scan_session_tables(spark: SparkSession, root: str, table: str,
         df = df.filter(F.col("session_type") == session_type)
     return df.select(*columns) if columns else df
 
-
-def schedule(spark: SparkSession, root: str) -> DataFrame:
-    """The event calendar: one row per championship event."""
-    return read_table(spark, root, "event_schedule")
