@@ -88,9 +88,20 @@ def scan_race_payloads(spark: SparkSession, root: str) -> DataFrame:
     ).distinct()
 
 
-def quarantine_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Bad landed fetches, each with the first reject reason that applies."""
-    return pl.quarantine_payloads(classified_payloads(spark, root))
+def quarantine_payloads(spark: SparkSession, root: str, area: str | None = None,
+                        extract_date: _dt.date | None = None) -> DataFrame:
+    """Bad landed fetches, each with the first reject reason that applies.
+
+    They are kept in the quarantine table (partitioned by extract date, a
+    rerun on the same day replaces that day) and returned as read back.
+    """
+    area = area or job_area(spark, "quarantine", root)
+    extract_date = extract_date or run_date()
+    loads.quarantine(classified_payloads(spark, root), area, extract_date)
+    return (spark.read.parquet(f"{area}/quarantine")
+            .filter(F.col("extract_date") == F.lit(extract_date))
+            .select("fetch_id", "series", "season", "round", "endpoint", "fetched_at",
+                    "reject_reason"))
 
 
 def current_payloads(spark: SparkSession, root: str) -> DataFrame:
