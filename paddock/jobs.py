@@ -32,7 +32,15 @@ from paddock.functions import (
     to_int,
 )
 from paddock.operators import aggregates, asof, filters, joins, sets, windows
-from paddock.plans import checks, lap_analysis, loads, model, race_tables, telemetry
+from paddock.plans import (
+    checks,
+    lap_analysis,
+    loads,
+    model,
+    race_tables,
+    season_reports,
+    telemetry,
+)
 from paddock.schemas import CAR_KEY, LAP_KEY, SESSION_KEY
 from paddock.sources import payloads as pl
 from paddock.sources import snapshots
@@ -573,3 +581,8 @@ def lap_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
     laps = scan_session_tables(spark, root, "laps", "Q",
                                [*LAP_KEY, "LapTime", "LapStartTime"]).distinct()
     return lap_analysis.lap_gap_to_pole(laps)
+
+
+def driver_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver and season: races, wins, podiums, points, best finish, finishes."""
+    return season_reports.driver_season_summary(_current(spark, root))
