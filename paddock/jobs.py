@@ -586,3 +586,9 @@ def lap_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
 def driver_season_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per driver and season: races, wins, podiums, points, best finish, finishes."""
     return season_reports.driver_season_summary(_current(spark, root))
+
+
+def lap_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Race position of every car at the end of each lap."""
+    laps = scan_session_tables(spark, root, "laps", "R", [*LAP_KEY, "Time"]).distinct()
+    return lap_analysis.lap_positions(laps)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.windows import session_pole_lap
@@ -42,3 +42,18 @@ def lap_gap_to_pole(laps: DataFrame) -> DataFrame:
             .select("series", "season_year", "race_round", "DriverNumber", "LapNumber",
                     F.col("LapTime").alias("lap_time"), "pole_lap_ms", gap.alias("gap_ms"),
                     (gap * 100.0 / F.col("pole_lap_ms")).alias("gap_pct")))
+
+
+def lap_positions(laps: DataFrame) -> DataFrame:
+    """Race position of every car at the end of each lap of race sessions.
+
+    Among the cars that completed lap n (a lap end time is recorded), the one
+    whose lap ended earliest on the session clock is first; equal times share
+    a position. The ranking window holds one row per car of one lap of one
+    session, whatever the size of the table.
+    """
+    done = laps.filter((F.col("session_type") == "R") & F.col("Time").isNotNull())
+    order = Window.partitionBy(*SESSION_KEY, "LapNumber").orderBy("Time")
+    return done.select("series", "season_year", "race_round", "LapNumber", "DriverNumber",
+                       F.col("Time").alias("lap_end_ms"),
+                       F.rank().over(order).cast("int").alias("position"))

@@ -14,7 +14,7 @@ LAZY_JOBS = [
     "link_driver_qualifying", "link_race_team", "driver_standings", "constructor_standings",
     "payload_coverage", "result_corrections", "scan_race_payloads", "quarantine_payloads",
     "current_payloads", "stint_summary", "lap_gap_to_pole", "driver_season_summary",
-    "quali_telemetry", "race_telemetry",
+    "lap_positions", "quali_telemetry", "race_telemetry",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
