@@ -245,35 +245,32 @@ def publish_standings(spark: SparkSession, standings: DataFrame, area: str) -> D
     return spark.read.parquet(path).select(*STANDINGS_COLUMNS)
 
 
+RECORD_TYPES = ("lap", "weather", "sample")
+
+
 def telemetry_load(spark: SparkSession, tables: dict[str, DataFrame], gaps: DataFrame | None,
                    area: str, load_type: str, extract_date: _dt.date) -> DataFrame:
     """Write each telemetry table as a snapshot and count what was written,
     per table and record type. Gaps (skipped sessions and cars) are kept
-    beside the snapshots."""
+    beside the snapshots.
+
+    The counts are observed while the snapshot is written (one pass over the
+    data), not by reading the snapshot back.
+    """
+    from pyspark.sql import Observation
+
     for name in tables:
         snapshots.check_snapshot_name(name, load_type)
     if gaps is not None:
         publish(gaps.withColumn("extract_date", F.lit(extract_date))
                 .withColumn("load_type", F.lit(load_type)),
                 f"{area}/telemetry_gaps", ["load_type", "extract_date"])
-    out = None
+    counts = []
     for name, df in tables.items():
-        snapshots.write_snapshot(df, f"{area}/snapshots", name, load_type, extract_date)
-        written = snapshots.read_snapshot(spark, f"{area}/snapshots", name, load_type,
-                                          extract_date)
-        c = (written.groupBy("record_type").agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("table_name"), "record_type", "rows"))
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
-def upsert_table(store: VersionedTable, changes: DataFrame, keys: list[str],
-                 order_by: list[str] | None = None) -> int:
-    """Upsert ``changes`` into the current version of ``store`` and write the
-    result as the next version; the version being read is never overwritten.
-    Returns the new version number."""
-    from paddock.operators.changes import upsert as _upsert
-    current = store.read()
-    if current is None:
-        raise ValueError(f"no committed version under {store.base}")
-    return store.write(_upsert(current, changes, keys, order_by))
+        seen = Observation(f"{name}_rows")
+        observed = df.observe(seen, *[F.count_if(F.col("record_type") == t).alias(t)
+                                      for t in RECORD_TYPES])
+        snapshots.write_snapshot(observed, f"{area}/snapshots", name, load_type, extract_date)
+        metrics = seen.get
+        counts += [(name, t, int(metrics[t])) for t in RECORD_TYPES if metrics[t]]
+    return spark.createDataFrame(counts, "table_name string, record_type string, rows bigint")

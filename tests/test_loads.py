@@ -40,3 +40,16 @@ def test_incremental_telemetry_rerun_replaces(spark, tmp_path):
                     jobs.incremental_telemetry_load(spark, root, area=area, extract_date=DAY)
                     .collect())
     assert first == second and first
+
+
+def test_telemetry_counts_equal_the_written_snapshot(spark, tmp_path):
+    root, area = data_root("sf0.001"), str(tmp_path / "tel")
+    reported = {(r["table_name"], r["record_type"]): r["rows"]
+                for r in jobs.full_telemetry_load(spark, root, area=area, extract_date=DAY)
+                .collect()}
+    read_back = {}
+    for table in ("quali_telemetry", "race_telemetry"):
+        snap = snapshots.read_snapshot(spark, f"{area}/snapshots", table, "Full", DAY)
+        for r in snap.groupBy("record_type").count().collect():
+            read_back[(table, r["record_type"])] = r["count"]
+    assert reported == read_back and reported
