@@ -274,3 +274,14 @@ def telemetry_load(spark: SparkSession, tables: dict[str, DataFrame], gaps: Data
         metrics = seen.get
         counts += [(name, t, int(metrics[t])) for t in RECORD_TYPES if metrics[t]]
     return spark.createDataFrame(counts, "table_name string, record_type string, rows bigint")
+
+
+def upsert_table(store: VersionedTable, changes: DataFrame, keys: list[str],
+                 order_by: list[str] | None = None) -> int:
+    """Upsert ``changes`` into the current version of ``store`` and write the
+    result as the next version; the version being read is never overwritten.
+    Returns the new version number."""
+    current = store.read()
+    if current is None:
+        raise ValueError(f"no committed version under {store.base}")
+    return store.write(upsert(current, changes, keys, order_by))
