@@ -5,7 +5,7 @@ import pytest
 from paddock import jobs
 from tests.helpers import data_root
 
-LAZY_JOBS = [
+PLANNED_JOBS = [
     "season_calendar", "qualifying_results", "race_results", "results_export",
     "incremental_qualifying", "incremental_results", "driver_fastest_lap", "session_pole_lap",
     "pit_duration", "stack_sources", "flatten_entries", "lap_weather", "lap_samples",
@@ -25,7 +25,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY_JOBS)
+@pytest.mark.parametrize("name", PLANNED_JOBS)
 def test_plan_has_no_python_and_no_cartesian(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_root("sf0.001")))
     assert not [f for f in FORBIDDEN if f in plan]
