@@ -105,11 +105,9 @@ def quarantine_payloads(spark: SparkSession, root: str, area: str | None = None,
     """
     area = area or job_area(spark, "quarantine", root)
     extract_date = extract_date or run_date()
-    loads.quarantine(classified_payloads(spark, root), area, extract_date)
-    return (spark.read.parquet(f"{area}/quarantine")
-            .filter(F.col("extract_date") == F.lit(extract_date))
-            .select("fetch_id", "series", "season", "round", "endpoint", "fetched_at",
-                    "reject_reason"))
+    folder = loads.quarantine(classified_payloads(spark, root), area, extract_date)
+    return spark.read.parquet(folder).select(
+        "fetch_id", "series", "season", "round", "endpoint", "fetched_at", "reject_reason")
 
 
 def current_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -329,16 +327,13 @@ def pit_duration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Race results of every season as per-season batches, bag-unioned."""
+    """Race results of every season, repeated rows included.
+
+    The seasons of one landed table need no union: a single scan gives the same
+    bag. ``sets.union_batches`` joins batches that landed apart.
+    """
     cols = ["series", "season_year", "race_round", "DriverNumber", "Position", "Points"]
-    res = scan_session_tables(spark, root, "session_results", "R")
-    # One batch per season: the season list (tens of values) is all that
-    # reaches the driver; each batch is its own pushed-down scan.
-    seasons = [r[0] for r in res.select("season_year").distinct().orderBy("season_year").collect()]
-    batches = [res.filter(F.col("season_year").eqNullSafe(s)).select(*cols) for s in seasons]
-    if not batches:
-        return res.select(*cols)
-    return sets.union_batches(*batches)
+    return scan_session_tables(spark, root, "session_results", "R", cols)
 
 
 def stack_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from paddock.operators.changes import capture_changes, upsert
 from paddock.plans import model, race_tables
 from paddock.sources import snapshots
 from paddock.sources.store import VersionedTable
-from paddock.sources.warehouse import publish
+from paddock.sources.warehouse import publish, replace_partition
 
 RESULT_KEY = ["series", "season_year", "race_round", "driver_no"]
 
@@ -115,11 +115,11 @@ def stage_snapshot(spark: SparkSession, area: str, table: str, load_type: str,
     return spark.read.parquet(store.path(version))
 
 
-def quarantine(classified: DataFrame, area: str, extract_date: _dt.date) -> None:
-    """Keep bad payloads and their reasons, by extract date."""
+def quarantine(classified: DataFrame, area: str, extract_date: _dt.date) -> str:
+    """Keep bad payloads and their reasons, by extract date; returns the date's folder."""
     from paddock.sources.payloads import quarantine_payloads
-    bad = quarantine_payloads(classified).withColumn("extract_date", F.lit(extract_date))
-    publish(bad, f"{area}/quarantine", ["extract_date"])
+    return replace_partition(quarantine_payloads(classified), f"{area}/quarantine",
+                             extract_date=extract_date.isoformat())
 
 
 def full_race_load(spark: SparkSession, classified: DataFrame, current: DataFrame,
@@ -262,9 +262,8 @@ def telemetry_load(spark: SparkSession, tables: dict[str, DataFrame], gaps: Data
     for name in tables:
         snapshots.check_snapshot_name(name, load_type)
     if gaps is not None:
-        publish(gaps.withColumn("extract_date", F.lit(extract_date))
-                .withColumn("load_type", F.lit(load_type)),
-                f"{area}/telemetry_gaps", ["load_type", "extract_date"])
+        replace_partition(gaps, f"{area}/telemetry_gaps", load_type=load_type,
+                          extract_date=extract_date.isoformat())
     counts = []
     for name, df in tables.items():
         seen = Observation(f"{name}_rows")

@@ -58,13 +58,25 @@ def scan_payload_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_payloads(landed: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``parsed`` (body is a JSON object)."""
+    """Add what the body holds, parsed once per row.
+
+    ``doc`` is the body in the declared schema, ``parsed`` whether the body is
+    one JSON object with nothing after it, whatever its fields, and
+    ``mrdata_keys`` the number of keys of its MRData object (null without one).
+    Filters on these columns would repeat the parse if Spark could push them
+    below it; the explode of a single-element array keeps them above.
+    """
     doc = F.from_json("body", schemas.BODY,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    return (landed
-            .withColumn("doc", doc)
-            .withColumn("parsed", F.col("doc").isNotNull()
-                        & F.col(f"doc.{schemas.CORRUPT_FIELD}").isNull()))
+    # Inside brackets, text after the object makes the whole array malformed.
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    keys = F.size(F.json_object_keys(F.get_json_object("body", "$.MRData")))
+    content = F.struct(
+        doc.alias("doc"),
+        F.coalesce(alone & F.ltrim("body").startswith("{"), F.lit(False)).alias("parsed"),
+        F.when(keys >= 0, keys).alias("mrdata_keys"))
+    return (landed.select("*", F.explode(F.array(content)).alias("_content"))
+            .select(*landed.columns, "_content.*"))
 
 
 def _any_null(x: Column, paths: tuple[str, ...]) -> Column:
@@ -100,11 +112,10 @@ def _missing_key(doc: Column, endpoint: Column) -> Column:
 def reject_reason(df: DataFrame) -> Column:
     """The first reason a parsed landed row is bad, or null for a good one."""
     doc = F.col("doc")
-    mrdata_keys = F.json_object_keys(F.get_json_object("body", "$.MRData"))
     races = doc["MRData"]["RaceTable"]["Races"]
     return (F.when(~F.col("http_status").between(200, 299), F.lit("http_status"))
             .when(~F.col("parsed"), F.lit("malformed_json"))
-            .when(mrdata_keys.isNull() | (F.size(mrdata_keys) == 0), F.lit("empty_mrdata"))
+            .when(F.coalesce("mrdata_keys", F.lit(0)) == 0, F.lit("empty_mrdata"))
             .when(races.isNull() | (F.size(races) == 0), F.lit("empty_races"))
             .when(_missing_key(doc, F.col("endpoint")), F.lit("missing_key")))
 
