@@ -95,7 +95,7 @@ def fit_pieces(texts: list[str], keys: np.ndarray, rounds: int = 3) -> np.ndarra
 class WordScores:
     """Log probabilities of words seen so far, one column per language."""
 
-    def __init__(self, model: LanguageModel, limit: int = 2_000_000):
+    def __init__(self, model: LanguageModel, limit: int = 1_500_000):
         self.model, self.limit = model, limit
         self.key = np.zeros(0, np.uint64)
         self.value = np.zeros((0, len(model.languages)), np.float32)
@@ -184,7 +184,7 @@ class LanguageModel:
                 _SCORES[self.digest] = WordScores(self)
             for column in batches:
                 langs, scores = [], []
-                for _, texts in groups(column):
+                for _, texts in groups(column, 2 << 20):
                     lettered = np.diff(word_spans(texts)[2]) > 0
                     ascii_letters = texts.count_in(~NOT_LETTER & (np.arange(256) < 128))
                     for i in np.flatnonzero(lettered & (ascii_letters == 0)):

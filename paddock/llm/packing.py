@@ -117,7 +117,7 @@ def token_pieces(docs: DataFrame, id: str, text: str, tokenizer: str,
         store = word_tokens(tokenizer)
         for batch in batches:
             row, piece, length, crc = [], [], [], []
-            for low, texts in groups(batch.column("text")):
+            for low, texts in groups(batch.column("text"), 2 << 20):
                 ids, first = store.encode(texts)
                 ids = ids.astype("<u4", copy=False)
                 for i, (start, end) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):

@@ -46,7 +46,7 @@ class WordTokens:
 
     SEPARATOR = "\x01"
 
-    def __init__(self, path: str, limit: int = 3_000_000):
+    def __init__(self, path: str, limit: int = 2_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.model.end_of_word_suffix != "</w>":
             raise ValueError(f"{path} does not mark word ends")

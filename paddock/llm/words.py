@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Texts are handled in groups of about this many bytes, which bounds the
 # temporary arrays; a longer text makes a group of its own.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -38,7 +38,12 @@ _BYTE_VALUE = mix((_BYTES.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
 _BYTE_VALUE_LOWER = _BYTE_VALUE[_LOWER]
 
 
-@lru_cache(maxsize=2)
+def _rounded(size: int) -> int:
+    """The next power of two, so that groups of texts share their tables of powers."""
+    return 1 << max(size - 1, 1).bit_length()
+
+
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash base and its inverse, to the powers 0 .. size."""
     out = []
@@ -72,8 +77,7 @@ class Texts:
     def prefix_hash(self, lower: bool = False) -> np.ndarray:
         """Running hash; ``span_hash`` derives from it the hash of any span."""
         value = (_BYTE_VALUE_LOWER if lower else _BYTE_VALUE)[self.data]
-        size = 1 << max(len(value), 1).bit_length()
-        value *= _powers(size)[0][:len(value)]
+        value *= _powers(_rounded(len(value)))[0][:len(value)]
         total = np.zeros(len(value) + 1, np.uint64)
         np.cumsum(value, out=total[1:])
         return total
@@ -112,7 +116,7 @@ class Words:
 
 def span_hash(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the byte spans ``start .. end``, from ``Texts.prefix_hash``."""
-    inverse = _powers(1 << max(len(total) - 1, 1).bit_length())[1]
+    inverse = _powers(_rounded(len(total) - 1))[1]
     return mix((total[end] - total[start]) * inverse[start])
 
 
