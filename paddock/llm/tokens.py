@@ -1,9 +1,7 @@
-"""Token ids of whole texts, each distinct word encoded once per Python worker."""
+"""Token ids of whole texts, each distinct word encoded once per task."""
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -46,7 +44,7 @@ class WordTokens:
 
     SEPARATOR = "\x01"
 
-    def __init__(self, path: str, limit: int = 2_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.model.end_of_word_suffix != "</w>":
             raise ValueError(f"{path} does not mark word ends")
@@ -80,13 +78,13 @@ class WordTokens:
 
     def _ids(self, text: str, step: int = 10_000) -> np.ndarray:
         """Ids by ``letters``, in pieces that end between words."""
-        parts, low = [], 0
+        found, low = [], 0
         while low < len(text):
             high = text.find(" ", low + step) + 1 or len(text)
-            parts.append(text[low:high])
+            ids = self.letters.encode(text[low:high], add_special_tokens=False).ids
+            found.append(np.array(ids, np.uint32))
             low = high
-        return np.concatenate([np.array(e.ids, np.uint32) for e in
-                               self.letters.encode_batch_fast(parts, add_special_tokens=False)])
+        return np.concatenate(found)
 
     def _encode_other(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``words`` in turn, and the number of ids of each."""
@@ -148,8 +146,3 @@ class WordTokens:
         ids = self.ids[np.repeat(start - total[:-1], size) + np.arange(total[-1])]
         return ids, total[words.first + np.arange(len(words.first))]
 
-
-@lru_cache(maxsize=2)
-def word_tokens(path: str) -> WordTokens:
-    """The store of this Python worker, kept from task to task."""
-    return WordTokens(path)
