@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.config import checkpoint_root, materialize
 from paddock.llm.decontamination import contaminated
-from paddock.llm.jobs import corpus_table, in_part
+from paddock.llm.jobs import corpus_table, in_part, prepare
 from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.packing import pack_documents
 from paddock.llm.quality_model import QualityModel, drop_low_quality, labelled_statistics
@@ -28,6 +28,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves."""
+    prepare(spark)
     return drop_repetitive(docs)
 
 
@@ -40,6 +41,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
+    prepare(spark)
     return _without(docs, near_duplicates(docs).where("not kept").select("doc_id"))
 
 
@@ -50,6 +52,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place the documents' tokens in sequences."""
+    prepare(spark)
     return pack_documents(docs)
 
 

@@ -7,6 +7,9 @@ picks, so that their scores can be judged on the rest.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,22 @@ from paddock.llm.warc import archive_pages
 from paddock.sources.tables import table_path
 
 
-def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def prepare(spark: SparkSession) -> None:
+    """Settings of all text jobs.
+
+    Texts go to Python in batches of at most 8 MB, and Python workers look for this
+    package where the driver found it.
+    """
     apply_job_conf(spark)
+    home = str(Path(__file__).resolve().parents[2])
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if home not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
+def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(table_path(root, name))
 
 
