@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.config import materialize
-from paddock.llm.tokens import WordTokens
+from paddock.llm.tokens import word_tokens
 from paddock.llm.words import groups
 
 CAPACITY = 2048
@@ -114,7 +114,8 @@ def token_pieces(docs: DataFrame, id: str, text: str, tokenizer: str,
     """Every document's ids, then a 0, cut after each ``capacity`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = WordTokens(tokenizer)
+        store = word_tokens(tokenizer)
+        store.reset()
         for batch in batches:
             row, piece, length, crc = [], [], [], []
             for low, texts in groups(batch.column("text")):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -57,9 +59,9 @@ class WordTokens:
         self.bytes = _byte_characters() | {32: " "}
         (self.mark,) = self.tokenizer.encode(self.SEPARATOR, add_special_tokens=False).ids
         self.limit = limit
-        self._reset()
+        self.reset()
 
-    def _reset(self) -> None:
+    def reset(self) -> None:
         self.key = np.zeros(0, np.uint64)  # sorted word hashes
         self.start = np.zeros(0, np.int64)  # where a word's ids begin in ``ids``
         self.size = np.zeros(0, np.int64)
@@ -131,7 +133,7 @@ class WordTokens:
         key, example, word = np.unique(span_hash(texts.prefix_hash(), words.start, words.end),
                                        return_index=True, return_inverse=True)
         if len(self.key) + len(key) > self.limit:
-            self._reset()
+            self.reset()
         at = np.searchsorted(self.key, key)
         known = np.zeros(len(key), bool)
         inside = at < len(self.key)
@@ -146,3 +148,8 @@ class WordTokens:
         ids = self.ids[np.repeat(start - total[:-1], size) + np.arange(total[-1])]
         return ids, total[words.first + np.arange(len(words.first))]
 
+
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """This worker's only copy of the tokenizer; each task resets its words."""
+    return WordTokens(path)
