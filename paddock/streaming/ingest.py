@@ -1,10 +1,11 @@
-"""Stream landed payload files into keyed result and qualifying tables.
+"""Stream landed payload files into result and qualifying tables.
 
 The landed folder is read as a file stream with the declared schema. Each
-micro-batch is de-duplicated by fetch_id, quarantined, flattened by the
-incremental rules (null watermark) and upserted into versioned tables: a row
-replaces the stored one only when its payload is newer (fetched_at, then
-fetch_id), so late-landed older fetches never win and replays change nothing.
+micro-batch is parsed once, quarantined, flattened by the incremental rules
+(null watermark) and merged into versioned tables. A race's rows always come
+from one payload, the newest (fetched_at, then fetch_id): a late-landed older
+fetch never wins, a replay changes nothing, and an entry that a newer fetch
+withdraws is gone, whatever the order of the batches.
 
 Each batch writes version ``v=<batch id>`` built from the latest version
 before it, so a batch re-run after a failure rewrites its own version from
@@ -19,26 +20,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators.changes import latest_per_key, upsert_if_newer
 from paddock.plans import race_tables
 from paddock.sources import payloads as pl
 from paddock.sources.store import VersionedTable, is_file
 
-RESULT_KEY = ["series", "season_year", "race_round", "driver_no"]
+RACE_KEY = ["series", "season_year", "race_round"]
 VERSION = ["fetched_at", "fetch_id"]
-QUALIFYING_STREAM_COLUMNS = [*race_tables.INCREMENTAL_QUALIFYING_COLUMNS, *VERSION]
-RESULTS_STREAM_COLUMNS = [*race_tables.INCREMENTAL_RESULTS_COLUMNS, *VERSION]
 
 
-def batch_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Quarantined rows, result rows and qualifying rows of one landed batch."""
-    classified = pl.classify_payloads(batch)
-    good = pl.good_payloads(classified)
-    # Every good payload counts here, not only the newest per race: the
-    # upsert keeps the newest version of each key across all batches.
-    results = race_tables.incremental_results(good, None, keep_version=True)
-    qualifying = race_tables.incremental_qualifying(good, None, keep_version=True)
-    return pl.quarantine_payloads(classified), results, qualifying
+def with_race_versions(entries: DataFrame, current: DataFrame, endpoint: str) -> DataFrame:
+    """``entries`` plus one row per race of ``current`` that holds its version alone.
+
+    That row, with a null ``race_id``, remembers a newest fetch without entries.
+    """
+    races = current.filter(F.col("endpoint") == endpoint).select(*RACE_KEY, *VERSION)
+    return entries.unionByName(races, allowMissingColumns=True)
+
+
+def newest_per_race(rows: DataFrame) -> DataFrame:
+    """The rows of each race's newest payload; repeated landings count once."""
+    newest = (rows.groupBy(*RACE_KEY).agg(F.max(F.struct(*VERSION)).alias("newest"))
+              .select(*RACE_KEY, *[F.col("newest")[c].alias(c) for c in VERSION]))
+    return rows.join(newest, [*RACE_KEY, *VERSION], "left_semi").distinct()
 
 
 class PayloadIngest:
@@ -67,22 +70,24 @@ class PayloadIngest:
         # Landing folders may nest files in sub-folders (by day, by batch).
         return reader.option("recursiveFileLookup", "true").parquet(source)
 
-    def _upsert(self, store: VersionedTable, rows: DataFrame, columns: list[str],
-                batch_id: int) -> None:
-        current = store.read(before=batch_id)
-        rows = rows.select(*columns)
-        if current is None:
-            merged = latest_per_key(rows, RESULT_KEY, VERSION)
-        else:
-            merged = upsert_if_newer(current, rows, RESULT_KEY, VERSION)
-        store.write(merged, version=batch_id)
+    def _merge(self, store: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+        stored = store.read(before=batch_id)
+        store.write(newest_per_race(rows if stored is None else stored.unionByName(rows)),
+                    version=batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        bad, results, qualifying = batch_rows(batch)
-        bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.target}/quarantine/batch_id={batch_id}")
-        self._upsert(self.results, results, RESULTS_STREAM_COLUMNS, batch_id)
-        self._upsert(self.qualifying, qualifying, QUALIFYING_STREAM_COLUMNS, batch_id)
+        classified = pl.classify_payloads(batch).persist()
+        try:
+            pl.quarantine_payloads(classified).withColumn("batch_id", F.lit(batch_id)) \
+                .write.mode("overwrite").parquet(f"{self.target}/quarantine/batch_id={batch_id}")
+            current = pl.current_payloads(pl.good_payloads(classified))
+            results = race_tables.incremental_results(current, None, keep_version=True)
+            qualifying = race_tables.incremental_qualifying(current, None, keep_version=True)
+            self._merge(self.results, with_race_versions(results, current, "results"), batch_id)
+            self._merge(self.qualifying, with_race_versions(qualifying, current, "qualifying"),
+                        batch_id)
+        finally:
+            classified.unpersist()
 
     def _writer(self):
         return (self._stream().writeStream
@@ -109,11 +114,12 @@ class PayloadIngest:
         df = self.results.read()
         if df is None:
             return self.spark.createDataFrame([], _results_schema())
-        return df.select(*race_tables.INCREMENTAL_RESULTS_COLUMNS)
+        return df.filter("race_id is not null").select(*race_tables.INCREMENTAL_RESULTS_COLUMNS)
 
     def read_qualifying(self) -> DataFrame | None:
         df = self.qualifying.read()
-        return None if df is None else df.select(*race_tables.INCREMENTAL_QUALIFYING_COLUMNS)
+        return None if df is None else df.filter("race_id is not null").select(
+            *race_tables.INCREMENTAL_QUALIFYING_COLUMNS)
 
 
 def _results_schema():

@@ -1,5 +1,7 @@
 """Streaming ingest: any batching, restarts and late older fetches."""
 
+import pytest
+
 from paddock.streaming.ingest import PayloadIngest
 from tests.helpers import assert_same_bag, data_root
 from tests.payload_fixtures import body, landed, race, result
@@ -45,6 +47,25 @@ def test_late_older_fetch_never_wins(spark, tmp_path):
     assert [str(r["points"]) for r in ingest.read_results().collect()] == ["12.5"]
 
 
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 2, 1), (2, 3, 1)])
+def test_withdrawn_entries_go_in_any_order(spark, tmp_path, order):
+    def fetch(number, rnd, codes):
+        entries = [result(c, str(i), "t1", i, "1") for i, c in enumerate(codes, 1)]
+        races = [race(2021, rnd, "2021-03-07", "Results", entries)]
+        return number, 2021, rnd, "results", 200, f"2021-03-0{number} 20:00:00", body(2021, rnd, races)
+
+    # Fetch 2 withdraws a driver of round 1; fetch 3 withdraws all of round 2.
+    files = {1: [fetch(1, 1, ["AAA", "BBB"]), fetch(1, 2, ["AAA"])],
+             2: [fetch(2, 1, ["AAA"])], 3: [fetch(3, 2, [])]}
+    source = tmp_path / "landing"
+    ingest = PayloadIngest(spark, str(source), str(tmp_path / "t"), str(tmp_path / "c"))
+    for n in order:
+        landed(spark, files[n]).write.parquet(str(source / str(n)))
+        ingest.run_available()
+    found = [(r["race_round"], r["driver_identifier"]) for r in ingest.read_results().collect()]
+    assert found == [(1, "AAA")]
+
+
 def test_recreated_tables_get_a_fresh_checkpoint(spark, tmp_path):
     from paddock.sources.store import table_generation
     first = table_generation(spark, str(tmp_path / "a"))
