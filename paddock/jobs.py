@@ -39,6 +39,7 @@ from paddock.plans import (
     model,
     race_tables,
     season_reports,
+    staged_races,
     telemetry,
 )
 from paddock.schemas import CAR_KEY, LAP_KEY, SESSION_KEY
@@ -481,6 +482,20 @@ def full_race_load(spark: SparkSession, root: str, area: str | None = None,
         area or job_area(spark, "race_load", root), extract_date or run_date())
 
 
+def full_then_incremental_load(spark: SparkSession, root: str, area: str | None = None,
+                               extract_date: _dt.date | None = None,
+                               until: _dt.date = _dt.date(2021, 7, 1)) -> DataFrame:
+    """Load races up to ``until`` in full, then newer ones into the same staging tables."""
+    classified = materialize(classified_payloads(spark, root).drop("body"))
+    current = pl.current_payloads(pl.good_payloads(classified))
+    area = area or job_area(spark, "continued_race_load", root)
+    extract_date = extract_date or run_date()
+    staged_races.load_full(spark, classified, current, read_table(spark, root, "session_results"),
+                           read_table(spark, root, "event_schedule"), area, extract_date, until)
+    staged_races.load_newer(spark, current, area, extract_date)
+    return staged_races.staged_entries(spark, area).drop("race_date")
+
+
 def write_snapshot(spark: SparkSession, root: str, area: str | None = None,
                    extract_date: _dt.date | None = None) -> DataFrame:
     """Write the qualifying table as a dated Full snapshot and read it back as text."""
