@@ -110,12 +110,11 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
 
 
 def main_text(page: str, noise: set[str]) -> str:
-    """Blocks outside ``noise``, those of articles alone if there are any, a line each."""
+    """The blocks of articles if there are any, else those outside ``noise``, a line each."""
     blocks = list(text_blocks(page))
-    if any(main for _, _, main in blocks):
-        blocks = [b for b in blocks if b[2]]
-    kept = [text for branch, text, _ in blocks
-            if not any(branch == n or branch.startswith(n + "/") for n in noise)]
+    kept = [text for _, text, main in blocks if main] or [
+        text for branch, text, _ in blocks
+        if not any(branch == n or branch.startswith(n + "/") for n in noise)]
     return "\n".join(kept or [text for _, text, _ in blocks])
 
 
@@ -204,9 +203,10 @@ def extract_main_text(pages: DataFrame, id: str = "page_id", url: str = "url", h
     """Main text of every page: ``id``, ``url``, ``text`` and ``n_chars`` (code points).
 
     Blocks stand in page order, one a line. A page with an article or main element
-    gives only what is in it. Null, empty and textless pages give an empty text. If
-    nothing but low-importance branches is left, as on a site of equal pages, they
-    stay. Repeated rows stay; an empty table gives an empty result.
+    gives only what is in it, however often the site repeats it. Null, empty and
+    textless pages give an empty text. If nothing but low-importance branches is left,
+    as on a site of equal pages, they stay. Repeated rows stay; an empty table gives an
+    empty result.
     """
     rows = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"),
                         url_part(F.col(url), 1).alias("host"))

@@ -52,6 +52,14 @@ def test_main_text(spark):
     assert [got[i][0] for i in range(100, 104)] == ["", "", "a < b\nx", "A\nT\nB"]
 
 
+def test_articles_keep_what_a_site_repeats(spark):
+    page = "<p>Tagline</p><article><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil {0}</p></article>"
+    rows = [(i, f"http://h.com/{i}", page.format(i)) for i in range(60)]
+    got = extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Ingredients\n{i} eggs\nMethod\nBoil {i}" for i in range(60)}
+
+
 def test_url_verdicts(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block")]
     urls = [None, "no scheme", "http://A.com/x/1?q", "http://sub.a.com/x/", "http://ba.com/x/",
