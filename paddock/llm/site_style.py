@@ -1,9 +1,9 @@
 """Main text of web pages, by a style tree of their site and the roles of elements.
 
 The pages of a host share templates. Merging their element trees shows, for every
-branch, how much its layout and its texts differ between pages. A branch that looks
-and reads the same everywhere is furniture and goes; so do elements whose name or
-class says that they hold menus, adverts, comments and the like.
+branch, on how many pages it reads the same. Text that most pages show there is
+furniture and goes; so do elements whose name or class says that they hold menus,
+adverts, comments and the like.
 """
 
 from __future__ import annotations
@@ -11,9 +11,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections.abc import Iterator
-from math import log
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -109,108 +107,84 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
     yield from block()
 
 
-def main_text(page: str, noise: set[str]) -> str:
+def branch_texts(blocks: list[tuple[str, str, bool]]) -> dict[str, int]:
+    """By branch, a hash of its name and of all text in it; the empty branch is the page."""
+    values: dict[str, int] = {}
+    for branch, text, _ in blocks:
+        piece = xxhash.xxh3_64_intdigest(text)
+        for end in [i for i, c in enumerate(branch) if c == "/"] + [len(branch)]:
+            above = branch[:end]
+            if above not in values:
+                values[above] = xxhash.xxh3_64_intdigest(above)
+            values[above] = (values[above] * 0x9E3779B97F4A7C15 + piece) % (1 << 63)
+    return values
+
+
+def main_text(page: str, noise: set[int]) -> str:
     """The blocks of articles if there are any, else those outside ``noise``, a line each."""
     blocks = list(text_blocks(page))
-    kept = [text for _, text, main in blocks if main] or [
-        text for branch, text, _ in blocks
-        if not any(branch == n or branch.startswith(n + "/") for n in noise)]
+    kept = [text for _, text, main in blocks if main]
+    if not kept and noise:
+        same = [branch for branch, value in branch_texts(blocks).items() if value in noise]
+        kept = [text for branch, text, _ in blocks
+                if not any(branch == n or branch.startswith(n + "/") for n in same)]
     return "\n".join(kept or [text for _, text, _ in blocks])
 
 
 def tree_nodes(pages: DataFrame) -> DataFrame:
-    """What each page shows at each branch: ``host``, ``branch``, ``kind`` and ``value``.
+    """What each page shows outside articles: ``host``, ``branch``, ``value`` and ``page``.
 
-    ``layout`` values are the styles of an element's children, ``content`` values the
-    texts directly in it, both as hashes.
+    ``value`` is the hash of the branch and all text in it, ``page`` that of the whole
+    page. Each page gives one row for a branch.
     """
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, branches, kinds, values = [], [], [], []
+            rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-                children: dict[str, dict[str, None]] = {}
-                for branch, text, _ in text_blocks(page.as_py() or ""):
-                    hosts.append(host)
-                    branches.append(branch)
-                    kinds.append("content")
-                    values.append(xxhash.xxh3_64_intdigest(text) >> 1)
-                    while branch:
-                        parent, _, style = branch.rpartition("/")
-                        children.setdefault(parent, {})[style] = None
-                        branch = parent
-                for branch, styles in children.items():
-                    hosts.append(host)
-                    branches.append(branch)
-                    kinds.append("layout")
-                    values.append(xxhash.xxh3_64_intdigest(" ".join(styles)) >> 1)
+                blocks = list(text_blocks(page.as_py() or ""))
+                outside = {branch + "/" for branch, _, main in blocks if not main}
+                if outside:
+                    values = branch_texts(blocks)
+                    rows += [(host, branch, value, values[""]) for branch, value in values.items()
+                             if branch and any(o.startswith(branch + "/") for o in outside)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(branches, pa.string()),
-                 pa.array(kinds, pa.string()), pa.array(values, pa.int64())],
-                names=["host", "branch", "kind", "value"])
+                [pa.array(c, t) for c, t in zip(
+                    zip(*rows) if rows else [[]] * 4,
+                    [pa.string(), pa.string(), pa.int64(), pa.int64()])],
+                names=["host", "branch", "value", "page"])
 
     return pages.select("host", "html").mapInArrow(
-        nodes, "host string, branch string, kind string, value long")
+        nodes, "host string, branch string, value long, page long")
 
 
-def importance(tree: dict[str, dict[str, tuple[float, int]]], decay: float = 0.9) -> dict[str, float]:
-    """Composite importance of each branch: its own variety, and that of what is below it.
+def repeated_texts(pages: DataFrame, share: float, min_pages: int) -> DataFrame:
+    """By ``host``, the values that ``share`` of the pages with their branch have in common.
 
-    ``tree`` gives by branch and kind the entropy (0: always the same, 1: always
-    different) and the number of values.
+    Pages of equal text count once, and at least ``min_pages`` must have the value.
     """
-    below: dict[str, list[str]] = {}
-    for branch in tree:
-        if branch:
-            below.setdefault(branch.rpartition("/")[0], []).append(branch)
-    result: dict[str, float] = {}
-    for branch in sorted(tree, key=lambda b: -b.count("/")):
-        own = tree[branch].get("layout", (0.0, 0))[0]
-        inner = [(result[b], sum(n for _, n in tree[b].values())) for b in below.get(branch, ())]
-        if "content" in tree[branch]:
-            inner.append(tree[branch]["content"])
-        weight = sum(n for _, n in inner)
-        average = sum(v * n for v, n in inner) / weight if weight else 0.0
-        result[branch] = max((1 - decay) * own + decay * average, average)
-    return result
-
-
-def noisy_branches(pages: DataFrame, least: float, min_pages: int) -> DataFrame:
-    """By ``host``, the topmost branches of low importance on at least ``min_pages`` pages."""
-    counts = tree_nodes(pages).groupBy("host", "branch", "kind", "value").count()
-    n = F.sum("count")
-    entropy = F.when(n > 1, (F.log(n) - F.sum(F.col("count") * F.log("count")) / n) / F.log(n))
-    nodes = counts.groupBy("host", "branch", "kind").agg(
-        n.alias("n"), F.coalesce(entropy, F.lit(1.0)).alias("entropy"))
-
-    def prune(rows: pd.DataFrame) -> pd.DataFrame:
-        tree: dict[str, dict[str, tuple[float, int]]] = {}
-        for r in rows.itertuples():
-            tree.setdefault(r.branch, {})[r.kind] = r.entropy, r.n
-        values = importance(tree)
-        low = {b for b, v in values.items()
-               if b and v < least and max(n for _, n in tree[b].values()) >= min_pages}
-        top = sorted(b for b in low if b.rpartition("/")[0] not in low)
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "noise": [top]})
-
-    # One group holds the branches of a site's templates, not its pages.
-    return (nodes.groupBy("host").applyInPandas(prune, "host string, noise array<string>")
-            .where(F.size("noise") > 0))
+    counts = tree_nodes(pages).distinct().groupBy("host", "branch", "value").count()
+    return (counts.groupBy("host", "branch")
+            .agg(F.max_by("value", "count").alias("value"), F.max("count").alias("most"),
+                 F.sum("count").alias("n"))
+            .where((F.col("most") >= min_pages) & (F.col("most") >= share * F.col("n")))
+            .groupBy("host").agg(F.collect_list("value").alias("noise")))
 
 
 def extract_main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html",
-                      *, least: float = 0.2, min_pages: int = 10) -> DataFrame:
+                      *, share: float = 0.8, min_pages: int = 10) -> DataFrame:
     """Main text of every page: ``id``, ``url``, ``text`` and ``n_chars`` (code points).
 
     Blocks stand in page order, one a line. A page with an article or main element
     gives only what is in it, however often the site repeats it. Null, empty and
-    textless pages give an empty text. If nothing but low-importance branches is left,
-    as on a site of equal pages, they stay. Repeated rows stay; an empty table gives an
-    empty result.
+    textless pages give an empty text. Other pages lose the text of an element if at
+    least ``min_pages`` different pages of their host, and ``share`` of those with that
+    element, show the same there; if nothing else is left, it stays. Repeated rows stay;
+    an empty table gives an empty result.
     """
     rows = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"),
                         url_part(F.col(url), 1).alias("host"))
-    noise = broadcast_if_few(materialize(noisy_branches(rows, least, min_pages)), 20_000)
+    noise = broadcast_if_few(materialize(repeated_texts(rows, share, min_pages)), 20_000)
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, noise: pa.Array) -> pa.Array:

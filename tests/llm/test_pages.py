@@ -60,6 +60,19 @@ def test_articles_keep_what_a_site_repeats(spark):
         i: f"Ingredients\n{i} eggs\nMethod\nBoil {i}" for i in range(60)}
 
 
+def test_only_what_different_pages_share_goes(spark):
+    lonely = "<h1>Title</h1>" + "<p>Again</p>" * 12
+    copied = "<div class='text'>Copied</div>"
+    signed = "<div class='tag'>Tagline</div><div class='by'>Author {0}</div><p>Text {1}</p>"
+    rows = [(0, "http://one.com/", lonely), (1, "http://copies.com/", "<div class='text'>Own</div>\n<p>End")] \
+        + [(i, "http://copies.com/", copied + "<p>End") for i in range(2, 40)] \
+        + [(i, "http://h.com/", signed.format(i % 2, i)) for i in range(40, 100)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[0] == "Title" + "\nAgain" * 12
+    assert got[1] == "Own\nEnd" and got[2] == "Copied\nEnd"
+    assert all(got[i] == f"Author {i % 2}\nText {i}" for i in range(40, 100))
+
+
 def test_url_verdicts(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block")]
     urls = [None, "no scheme", "http://A.com/x/1?q", "http://sub.a.com/x/", "http://ba.com/x/",
