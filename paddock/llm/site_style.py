@@ -11,6 +11,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -22,9 +23,10 @@ from paddock.llm.small import broadcast_if_few
 from paddock.llm.url_filter import url_part
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|head|textarea)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)"
+    r"|<title\b.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _LETTERS = re.compile("[a-z]+")
 
 BLOCKS = frozenset(
@@ -33,7 +35,7 @@ BLOCKS = frozenset(
     " tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold main text.
-FURNITURE = frozenset("nav footer aside form button select dialog menu".split())
+FURNITURE = frozenset("nav footer aside button select dialog menu".split())
 #: Words in a class, id or role that say the same.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
@@ -41,44 +43,66 @@ FURNITURE_NAMES = frozenset(
     " modal nav navbar navigation newsletter notice notices notification pagination popup promo"
     " promoted related replies search share sharing sidebar signup social sponsor sponsored"
     " subscribe toolbar widget".split())
+#: First or last words of names that tell a state of the page, as has-sidebar or comments-open.
+STATES = frozenset("has no with without open closed enabled disabled".split())
 MAIN = frozenset(("article", "main"))
 
 
-def _style(tag: str, attributes: str) -> tuple[str, bool]:
-    """Name of an element in the style tree, and whether its names mark furniture."""
-    names, hidden = [], False
-    for key, *values in _NAMES.findall(attributes):
-        if key.lower() == "hidden":
-            hidden = True
-        names += _LETTERS.findall("".join(values).lower())
-    return ".".join([tag, *names]), hidden or not FURNITURE_NAMES.isdisjoint(names)
+def _style(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """Name of an element in the style tree, whether it is hidden, and named like furniture."""
+    style, hidden, named = [tag], False, False
+    for key, *values in _ATTRIBUTE.findall(attributes):
+        key = key.lower()
+        hidden |= key == "hidden"
+        if key in ("class", "id", "role"):
+            for name in "".join(values).lower().split():
+                words = _LETTERS.findall(name)
+                style += words
+                named |= not FURNITURE_NAMES.isdisjoint(words) \
+                    and STATES.isdisjoint((words[0], words[-1]))
+    return ".".join(style), hidden, named
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
+class _Element(NamedTuple):
+    tag: str = ""
+    branch: str = ""
+    furniture: bool = False
+    marks: frozenset[int] = frozenset()  # elements around, and itself, that their names mark
+    main: bool = False
+    article: bool = False
+
+
+def text_blocks(page: str) -> list[tuple[str, str, bool]]:
     """Blocks of text in page order: branch, text, and whether an article holds it.
 
     A branch is the ``/``-joined styles of the elements around the block. Furniture
-    is left out, white space collapsed, character references decoded.
+    is left out, white space collapsed, character references decoded. Names do not make
+    furniture of an article or main element or of what holds one, but for articles
+    inside another, such as comments. Nor do they where a page without such elements
+    would have no text left.
     """
-    open_elements: list[tuple[str, str, bool, bool]] = []  # tag, branch, furniture, in main
+    open_elements = [_Element()]
     pieces: list[str] = []
+    found_blocks: list[tuple[str, str, bool, frozenset[int]]] = []
+    holders: set[int] = set()  # marked elements that hold an article or main element
+    any_main = False
     at = 0
 
-    def block() -> Iterator[tuple[str, str, bool]]:
-        _, branch, furniture, main = open_elements[-1] if open_elements else ("", "", False, False)
-        if pieces and not furniture:
+    def block() -> None:
+        inside = open_elements[-1]
+        if pieces and not inside.furniture:
             text = " ".join(entities.unescape("".join(pieces)).split())
             if text:
-                yield branch, text, main
+                found_blocks.append((inside.branch, text, inside.main, inside.marks))
         pieces.clear()
 
     def close(tag: str) -> None:
-        for i in range(len(open_elements) - 1, -1, -1):
-            if open_elements[i][0] == tag:
+        for i in range(len(open_elements) - 1, 0, -1):
+            if open_elements[i].tag == tag:
                 del open_elements[i:]
                 return
 
-    for found in _MARKUP.finditer(page):
+    for number, found in enumerate(_MARKUP.finditer(page)):
         if found.start() > at:
             pieces.append(page[at:found.start()])
         at = found.end()
@@ -87,24 +111,30 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
             pieces.append(" ")
         if tag not in BLOCKS and tag not in FURNITURE:
             continue
-        yield from block()
+        block()
         if found[2]:
             close(tag)
             continue
-        if open_elements and open_elements[-1][0] == "p":
+        if open_elements[-1].tag == "p":
             open_elements.pop()  # a paragraph ends where the next block begins
-        if open_elements and tag in ("li", "dd", "dt", "tr", "td", "th") \
-                and open_elements[-1][0] == tag:
+        if tag in ("li", "dd", "dt", "tr", "td", "th") and open_elements[-1].tag == tag:
             open_elements.pop()
         if tag in VOID:
             continue
-        _, branch, furniture, main = open_elements[-1] if open_elements else ("", "", False, False)
-        style, named = _style(tag, found[4])
-        furniture |= tag in FURNITURE or named and tag not in ("html", "body") \
-            or tag == "header" and not main
-        open_elements.append((tag, f"{branch}/{style}", furniture, main or tag in MAIN))
+        _, branch, furniture, marks, main, article = open_elements[-1]
+        style, hidden, named = _style(tag, found[4])
+        if tag in MAIN and not article:
+            any_main = True
+            holders |= marks
+        elif named and tag not in ("html", "body") or tag == "form" or tag == "header" and not main:
+            marks |= {number}
+        open_elements.append(_Element(
+            tag, f"{branch}/{style}", furniture or hidden or tag in FURNITURE, marks,
+            main or tag in MAIN, article or tag == "article"))
     pieces.append(page[at:])
-    yield from block()
+    block()
+    kept = [b[:3] for b in found_blocks if b[3] <= holders]
+    return kept if kept or any_main else [b[:3] for b in found_blocks]
 
 
 def branch_texts(blocks: list[tuple[str, str, bool]]) -> dict[str, int]:
@@ -122,7 +152,7 @@ def branch_texts(blocks: list[tuple[str, str, bool]]) -> dict[str, int]:
 
 def main_text(page: str, noise: set[int]) -> str:
     """The blocks of articles if there are any, else those outside ``noise``, a line each."""
-    blocks = list(text_blocks(page))
+    blocks = text_blocks(page)
     kept = [text for _, text, main in blocks if main]
     if not kept and noise:
         same = [branch for branch, value in branch_texts(blocks).items() if value in noise]
@@ -142,7 +172,7 @@ def tree_nodes(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-                blocks = list(text_blocks(page.as_py() or ""))
+                blocks = text_blocks(page.as_py() or "")
                 outside = {branch + "/" for branch, _, main in blocks if not main}
                 if outside:
                     values = branch_texts(blocks)

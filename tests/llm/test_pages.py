@@ -3,7 +3,7 @@
 import base64
 import hashlib
 
-from paddock.llm.site_style import extract_main_text
+from paddock.llm.site_style import extract_main_text, main_text
 from paddock.llm.url_filter import judge_urls
 from paddock.llm.warc import MAGIC, archive_pages
 
@@ -73,6 +73,18 @@ def test_only_what_different_pages_share_goes(spark):
     assert all(got[i] == f"Author {i % 2}\nText {i}" for i in range(40, 100))
 
 
+def test_names_and_open_heads_leave_articles():
+    article = "<article class='post share'><h1>T</h1><div class='text has-sidebar'>A</div></article>"
+    for page in (f"<div class='content has-sidebar'>{article}</div>",
+                 f"<div id='search'><main class='comments-open'>{article}</main></div>",
+                 f"<div class='sidebar'>menu</div><form><div style='overflow: hidden'>{article}</div></form>",
+                 f"<html><head><title>x</title><script>'<p>'</script><body>{article}",
+                 f"<head><meta charset=utf-8><title>x</title>{article}",
+                 "<div class='sidebar'><h1>T</h1><p>A</div>"):
+        assert main_text(page, set()) == "T\nA"
+    assert main_text("<p>B<div class='sidebar'>menu</div><form>Name</form>", set()) == "B"
+
+
 def test_url_verdicts(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block")]
     urls = [None, "no scheme", "http://A.com/x/1?q", "http://sub.a.com/x/", "http://ba.com/x/",
