@@ -33,6 +33,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption"
     " figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table"
     " tbody td tfoot th thead tr ul".split())
+#: Single pieces of text. They belong to the branch of the element around them.
+PIECES = frozenset(
+    "blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary tbody td tfoot th thead tr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold main text.
 FURNITURE = frozenset("nav footer aside button select dialog menu".split())
@@ -75,7 +78,8 @@ class _Element(NamedTuple):
 def text_blocks(page: str) -> list[tuple[str, str, bool]]:
     """Blocks of text in page order: branch, text, and whether an article holds it.
 
-    A branch is the ``/``-joined styles of the elements around the block. Furniture
+    A branch is the ``/``-joined styles of the elements around the block, without
+    ``PIECES``, so that a page with many headings or cells has few branches. Furniture
     is left out, white space collapsed, character references decoded. Names do not make
     furniture of an article or main element or of what holds one, but for articles
     inside another, such as comments. Nor do they where a page without such elements
@@ -129,7 +133,7 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
         elif named and tag not in ("html", "body") or tag == "form" or tag == "header" and not main:
             marks |= {number}
         open_elements.append(_Element(
-            tag, f"{branch}/{style}", furniture or hidden or tag in FURNITURE, marks,
+            tag, branch if tag in PIECES else f"{branch}/{style}", furniture or hidden or tag in FURNITURE, marks,
             main or tag in MAIN, article or tag == "article"))
     pieces.append(page[at:])
     block()
@@ -173,11 +177,10 @@ def tree_nodes(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
                 blocks = text_blocks(page.as_py() or "")
-                outside = {branch + "/" for branch, _, main in blocks if not main}
+                outside = branch_texts([b for b in blocks if not b[2]])
                 if outside:
                     values = branch_texts(blocks)
-                    rows += [(host, branch, value, values[""]) for branch, value in values.items()
-                             if branch and any(o.startswith(branch + "/") for o in outside)]
+                    rows += [(host, b, values[b], values[""]) for b in outside if b]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(
                     zip(*rows) if rows else [[]] * 4,

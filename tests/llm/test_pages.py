@@ -3,7 +3,7 @@
 import base64
 import hashlib
 
-from paddock.llm.site_style import extract_main_text, main_text
+from paddock.llm.site_style import extract_main_text, main_text, tree_nodes
 from paddock.llm.url_filter import judge_urls
 from paddock.llm.warc import MAGIC, archive_pages
 
@@ -85,6 +85,13 @@ def test_names_and_open_heads_leave_articles():
     assert main_text("<p>B<div class='sidebar'>menu</div><form>Name</form>", set()) == "B"
 
 
+def test_headings_with_ids_make_no_branches(spark):
+    rows = [("h", f"<div><h2 id='how-to-{word}'>How to {word}</h2><p>Text</p></div>")
+            for word in ("install", "build", "run", "test")]
+    nodes = tree_nodes(spark.createDataFrame(rows, "host string, html string"))
+    assert {r.branch for r in nodes.collect()} == {"/div"}
+
+
 def test_url_verdicts(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block")]
     urls = [None, "no scheme", "http://A.com/x/1?q", "http://sub.a.com/x/", "http://ba.com/x/",
