@@ -50,13 +50,16 @@ def closest(item: str, text: str) -> tuple[int, int]:
 
 
 class ItemSearch:
-    """Finds benchmark items in normalized text, allowing one edit in ``per_edit`` characters."""
+    """Finds benchmark items in normalized text, allowing one edit in ``per_edit`` characters.
 
-    def __init__(self, items: list[tuple[int, str]], per_edit: int):
-        self.items, self.per_edit = items, per_edit
+    Items with fewer than ``exact_below`` characters must stand there unchanged, in whole words.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], per_edit: int, exact_below: int):
+        self.items, self.per_edit, self.exact_below = items, per_edit, exact_below
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, item) in enumerate(items):
-            parts = len(item) // per_edit + 1
+            parts = len(item) // per_edit + 1 if len(item) >= exact_below else 1
             cuts = [len(item) * k // parts for k in range(parts + 1)]
             for low, high in zip(cuts, cuts[1:]):
                 pieces.setdefault(item[low:high], []).append((number, high))
@@ -72,6 +75,12 @@ class ItemSearch:
         for end, owners in self.machine.iter(text):
             for number, high in owners:
                 item = self.items[number][1]
+                if len(item) < self.exact_below:
+                    start = end + 1 - high
+                    if number not in found and not text[start - 1:start].isalnum() \
+                            and not text[end + 1:end + 2].isalnum():
+                        found[number] = 0, start, end + 1
+                    continue
                 edits = len(item) // self.per_edit
                 begin = end + 1 - high
                 slot = (number, begin // (edits + 1))
@@ -102,14 +111,15 @@ def source_span(text: str, start: int, end: int) -> tuple[int, int]:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text", *, per_edit: int = 20,
-                 shortest: int = 30, block_chars: int = 4_000_000) -> DataFrame:
+                 exact_below: int = 30, block_chars: int = 4_000_000) -> DataFrame:
     """Benchmark items found in documents, one row per document and item.
 
     Returns ``id``, ``item_id``, ``distance`` (edits between normalized texts),
     ``start`` and ``end`` (code points of ``text``) of the closest passage. Case,
     ASCII punctuation and white space never count; one edit is allowed per ``per_edit``
-    characters. Null and empty texts, and items with fewer than ``shortest``
-    characters, match nothing. Equal rows of either table each report their match.
+    characters. Items with fewer than ``exact_below`` characters match without edits and
+    as whole words only. Null and empty texts match nothing. Equal rows of either table
+    each report their match.
 
     The benchmark is searched in blocks of about ``block_chars`` characters, each
     small enough for every task; the documents are scanned once per block.
@@ -123,10 +133,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text
 
     def search(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        known = [(r["item"], p) for r in own if len(p := plain(r["text"])) >= shortest]
+        known = [(r["item"], p) for r in own if (p := plain(r["text"]))]
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            machine = ItemSearch(known, per_edit) if known else None
+            machine = ItemSearch(known, per_edit, exact_below) if known else None
             for batch in batches if machine else ():
                 out = []
                 for doc, value in zip(batch.column("doc").to_pylist(), batch.column("text")):

@@ -122,6 +122,14 @@ def test_leaks_with_edits(spark):
     assert contaminated(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_items_leak_as_whole_words(spark):
+    docs = table(spark, [*ODD, (8, "Q: What is 2 + 2?"), (9, "what is 2 + 25"), (10, "Somewhat is 2+2"),
+                         (11, "25 what is 2 + 25, what is: 2+2"), (12, "what was 2 + 2")])
+    benchmark = spark.createDataFrame([(1, "What is 2+2?"), (2, "?!")], "item_id long, text string")
+    got = {tuple(r) for r in contaminated(docs, benchmark).collect()}
+    assert got == {(8, 1, 0, 3, 16), (11, 1, 0, 19, 31)}
+
+
 def test_token_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain, store = Tokenizer.from_file(path), WordTokens(path, limit=60)
