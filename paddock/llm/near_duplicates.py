@@ -9,6 +9,7 @@ coordinates are compared on their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,24 @@ from paddock.config import materialize
 from paddock.llm.components import connected_components
 from paddock.llm.words import Texts, groups, mix, span_hash
 
-# A pair of similarity 0.8 agrees in a band of 4 with probability 0.41, and in
-# none of 20 bands with probability 0.00003.
-BANDS, BAND_WIDTH = 20, 4
+BAND_WIDTH = 4
+MISSED = 0.00003  # part of the pairs at the threshold that may agree in no band
 
 BLOCK = 512  # documents compared with as many others in one group
 
-_SHIFT = np.arange(BANDS * BAND_WIDTH, dtype=np.uint32)[:, None]
-_PIECE = 4096  # shingles per step, so that the temporary matrix stays small
+_CELLS = 4096 * 80  # shingles times coordinates per step, so that the temporary matrix stays small
+
+
+def band_count(percent: int) -> int:
+    """Bands that nearly every pair of this similarity agrees in one of; 20 at least.
+
+    A pair of similarity 0.8 agrees in a band of 4 with probability 0.41.
+    """
+    if percent <= 0:
+        raise ValueError("percent must be above 0: all documents are similar by 0 percent")
+    if percent >= 80:
+        return 20
+    return ceil(log(MISSED) / log(1 - (percent / 100) ** BAND_WIDTH))
 
 
 def _second_permutation(x: np.ndarray) -> np.ndarray:
@@ -38,15 +49,17 @@ def _second_permutation(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, bands: int) -> np.ndarray:
     """The least position of any shingle under each shift of the second permutation.
 
     Only its lower 16 bits are kept, so that the coordinates of a band fit a long.
     """
     position = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_SHIFT), 0xFFFFFFFF, np.uint32)
-    for low in range(0, len(position), _PIECE):
-        shifted = _second_permutation(position[low:low + _PIECE] - _SHIFT)
+    shift = np.arange(bands * BAND_WIDTH, dtype=np.uint32)[:, None]
+    least = np.full(len(shift), 0xFFFFFFFF, np.uint32)
+    step = max(_CELLS // len(shift), 1)
+    for low in range(0, len(position), step):
+        shifted = _second_permutation(position[low:low + step] - shift)
         np.minimum(least, shifted.min(axis=1), out=least)
     return least.astype(np.uint16)
 
@@ -75,7 +88,7 @@ def shingle_sets(texts: Texts, size: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def sketches(docs: DataFrame, id: str, text: str, size: int) -> DataFrame:
+def sketches(docs: DataFrame, id: str, text: str, size: int, n_bands: int) -> DataFrame:
     """Per row: ``doc``, set size ``n_shingles``, ``set_key`` naming the set, and ``bands``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +100,7 @@ def sketches(docs: DataFrame, id: str, text: str, size: int) -> DataFrame:
                     if len(found):
                         # Sum and mixed sum name the set, whatever the order.
                         key.append(f"{len(found)}-{found.sum():x}-{mix(found).sum():x}")
-                        bands.append(signature(found).view(np.int64))
+                        bands.append(signature(found, n_bands).view(np.int64))
                     else:
                         key.append(None)
                         bands.append(None)
@@ -159,7 +172,7 @@ def links_across(blocks: DataFrame, profiles: DataFrame, size: int, percent: int
     signatures agree nearly as often as linked documents do (the allowance of
     0.2 is 4.5 standard deviations), unless earlier links connect them.
     """
-    least = int((percent / 100 - 0.2) * BANDS * BAND_WIDTH)
+    least = int((percent / 100 - 0.2) * band_count(percent) * BAND_WIDTH)
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         band, first, second = key[0].as_py(), key[2].as_py(), key[3].as_py()
@@ -204,7 +217,9 @@ def links_across(blocks: DataFrame, profiles: DataFrame, size: int, percent: int
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
                     size: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents linked by a shingle similarity of at least ``percent``.
+    """Group documents linked by a shingle similarity of at least ``percent``, from 1 to 100.
+
+    The lower ``percent``, the more bands a document has: 20 from 80 on, 162 at 50.
 
     Returns one row per row of ``docs``: ``id``, ``n_shingles`` (distinct word
     ``size``-grams), ``component_id`` (smallest id reachable over links) and
@@ -217,7 +232,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
     their members are compared with each other in blocks, so that no link is lost
     and a group of copies never makes all its pairs.
     """
-    sketch = materialize(sketches(docs, id, text, size))
+    sketch = materialize(sketches(docs, id, text, size, band_count(percent)))
     sets = materialize(
         sketch.where("set_key is not null").groupBy("set_key")
         .agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")))

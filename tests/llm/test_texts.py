@@ -93,6 +93,15 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates(table(spark, rows).where("false")).count() == 0
 
 
+def test_near_duplicates_at_half(spark):
+    rows = []
+    for i in range(0, 200, 2):  # pairs that share 34 of 66 words
+        words = [f"w{i}x{k}" for k in range(66)]
+        rows += [(i, " ".join(words[:50])), (i + 1, " ".join(words[16:]))]
+    got = near_duplicates(table(spark, rows), size=1, percent=50)
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == {(i, i - i % 2) for i in range(200)}
+
+
 def test_edit_distance():
     draw = random.Random(3)
     for _ in range(500):
