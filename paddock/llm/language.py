@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,72 +23,92 @@ from pyspark.sql import functions as F
 
 from paddock.llm.words import NOT_LETTER, Texts, groups, per_text, span_hash
 
-LONGEST_PIECE = 8  # bytes
-SPAN = 32  # longer words are scored in spans of so many bytes, which bounds the work
-
 
 @lru_cache(maxsize=1)
-def piece_hashes(path: str) -> np.ndarray:
+def piece_hashes(path: str) -> tuple[np.ndarray, int]:
     """Sorted hashes of the vocabulary's letter pieces, in lower case, and of all single bytes.
 
+    Also gives the length of the longest piece in bytes.
     ``path`` is a file of base64 pieces and ranks, one per line.
     """
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]).strip().lower() for line in lines if line.strip()}
     letters = {bytes([b]) for b in np.flatnonzero(~NOT_LETTER)}
-    kept = sorted(letters | {p for p in pieces if 0 < len(p) <= LONGEST_PIECE
-                             and not NOT_LETTER[list(p)].any()})
+    kept = sorted(letters | {p for p in pieces if p and not NOT_LETTER[list(p)].any()})
     offset = np.cumsum([0, *map(len, kept)])
     texts = Texts(np.frombuffer(b"".join(kept), np.uint8), offset)
-    return np.unique(span_hash(texts.prefix_hash(lower=True), offset[:-1], offset[1:]))
-
+    keys = np.unique(span_hash(texts.prefix_hash(lower=True), offset[:-1], offset[1:]))
+    return keys, max(map(len, kept))
 
-def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letter runs of at most ``SPAN`` bytes: start, end, and the first of each text."""
-    words = texts.find_words(NOT_LETTER)
-    parts = (words.end - words.start + SPAN - 1) // SPAN
-    before = np.concatenate([[0], np.cumsum(parts)])
-    start = np.repeat(words.start - before[:-1] * SPAN, parts) + np.arange(before[-1]) * SPAN
-    return start, np.minimum(start + SPAN, np.repeat(words.end, parts)), before[words.first]
 
+class Lattice(NamedTuple):
+    """Every piece in every word. A word has one node before each byte and one at its end."""
 
-def find_pieces(keys: np.ndarray, total: np.ndarray, start: np.ndarray,
-                end: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Every piece in every word: end place, length, words that have one there, piece numbers."""
-    size = end - start
-    for place in range(1, int(size.max(initial=0)) + 1):
-        rows = np.flatnonzero(size >= place)
-        for length in range(1, min(place, LONGEST_PIECE) + 1):
-            last = start[rows] + place
-            key = span_hash(total, last - length, last)
-            piece = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            hit = keys[piece] == key
-            yield place, length, rows[hit], piece[hit]
+    source: np.ndarray  # node where a piece begins
+    target: np.ndarray  # node where it ends
+    piece: np.ndarray
+    steps: list[slice]  # pieces that end at the first, second ... byte of their words
+    first: np.ndarray  # first node of each word
+    last: np.ndarray
 
+    def forward(self, share: np.ndarray) -> np.ndarray:
+        """Log probability of what stands before each node, over all ways to cut it.
 
-def fit_pieces(texts: list[str], keys: np.ndarray, rounds: int = 3) -> np.ndarray:
+        ``share`` has the log probabilities of the pieces, one column per language.
+        """
+        result = np.zeros((self.last[-1] + 1 if len(self.last) else 0, share.shape[1]))
+        for step in self.steps:
+            target = self.target[step]
+            heads = np.flatnonzero(np.diff(target, prepend=-1))
+            result[target[heads]] = np.logaddexp.reduceat(
+                result[self.source[step]] + share[self.piece[step]], heads)
+        return result
+
+
+def find_pieces(keys: np.ndarray, longest: int, total: np.ndarray, start: np.ndarray,
+                end: np.ndarray) -> Lattice:
+    """Look up all parts of the words of up to ``longest`` bytes."""
+    size = end - start
+    last = np.cumsum(size + 1) - 1
+    word = np.repeat(np.arange(len(size)), size)
+    node = np.arange(len(word)) + word + 1
+    place = node - (last - size)[word]
+    stop = start[word] + place
+    found = []
+    for length in range(1, min(longest, int(size.max(initial=0))) + 1):
+        rows = np.flatnonzero(place >= length)
+        key = span_hash(total, stop[rows] - length, stop[rows])
+        piece = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        hit = keys[piece] == key
+        found.append((rows[hit], piece[hit], np.full(hit.sum(), length)))
+    rows, piece, length = map(np.concatenate, zip(*found)) if found else [np.zeros(0, int)] * 3
+    order = np.lexsort((rows, place[rows]))
+    rows, piece, length = rows[order], piece[order], length[order]
+    bounds = np.cumsum(np.bincount(place[rows], minlength=1)).tolist()
+    return Lattice(node[rows] - length, node[rows], piece,
+                   [slice(*b) for b in zip(bounds, bounds[1:])], last - size, last)
+
+
+def fit_pieces(texts: list[str], keys: np.ndarray, longest: int, rounds: int = 3) -> np.ndarray:
     """Piece probabilities of one language by expectation maximisation over its words."""
     _, group = next(groups(pa.array(texts, pa.string()), 1 << 40))
     total = group.prefix_hash(lower=True)
-    start, end, _ = word_spans(group)
-    _, example, counts = np.unique(span_hash(total, start, end), return_index=True,
+    words = group.find_words(NOT_LETTER)
+    _, example, counts = np.unique(span_hash(total, words.start, words.end), return_index=True,
                                    return_counts=True)
-    start, end = start[example], end[example]
-    found = list(find_pieces(keys, total, start, end))
+    found = find_pieces(keys, longest, total, words.start[example], words.end[example])
     share = np.full(len(keys), 1 / len(keys))
     for _ in range(rounds):
-        forward = np.zeros((len(start), SPAN + 1))
-        forward[:, 0] = 1
-        for place, length, rows, piece in found:
-            forward[rows, place] += forward[rows, place - length] * share[piece]
-        whole = forward[np.arange(len(start)), end - start]
-        backward = np.zeros_like(forward)
-        backward[np.arange(len(start)), end - start] = counts / np.maximum(whole, 1e-300)
-        expected = np.zeros(len(keys))
-        for place, length, rows, piece in reversed(found):
-            after = backward[rows, place] * share[piece]
-            np.add.at(expected, piece, forward[rows, place - length] * after)
-            backward[rows, place - length] += after
+        likely = np.log(share)
+        forward = found.forward(likely[:, None])[:, 0]
+        backward = np.full(len(forward), -np.inf)
+        backward[found.last] = np.log(counts) - forward[found.last]
+        for step in reversed(found.steps):
+            source = found.source[step]
+            backward[source] = np.logaddexp(
+                backward[source], backward[found.target[step]] + likely[found.piece[step]])
+        expected = np.bincount(found.piece, np.exp(
+            forward[found.source] + likely[found.piece] + backward[found.target]), len(keys))
         share = (expected + 0.01) / (expected.sum() + 0.01 * len(keys))
     return share
 
@@ -103,7 +124,8 @@ class WordScores:
     def score(self, texts: Texts) -> np.ndarray:
         """Log probability of each text in each language."""
         total = texts.prefix_hash(lower=True)
-        start, end, first = word_spans(texts)
+        words = texts.find_words(NOT_LETTER)
+        start, end = words.start, words.end
         key, example, word = np.unique(span_hash(total, start, end), return_index=True,
                                        return_inverse=True)
         if len(self.key) + len(key) > self.limit:
@@ -117,7 +139,7 @@ class WordScores:
             self.key = np.insert(self.key, at[new], key[new])
             self.value = np.insert(self.value, at[new], found, axis=0)
             at = np.searchsorted(self.key, key)
-        return per_text(self.value[at][word].astype(np.float64), first)
+        return per_text(self.value[at][word].astype(np.float64), words.first)
 
 
 _SCORES: dict[str, WordScores] = {}  # of the latest model, kept from task to task
@@ -147,7 +169,7 @@ class LanguageModel:
         picked = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("count") < sample * 1_000_000
 
         def learn(rows: pd.DataFrame) -> pd.DataFrame:
-            share = fit_pieces(list(rows["text"]), piece_hashes(vocabulary))
+            share = fit_pieces(list(rows["text"]), *piece_hashes(vocabulary))
             return pd.DataFrame({"lang": rows["lang"].iloc[:1], "share": [share]})
 
         found = (known.join(F.broadcast(counts), "lang").where(picked).select("lang", "text")
@@ -163,12 +185,8 @@ class LanguageModel:
     def word_log_probability(self, total: np.ndarray, start: np.ndarray,
                              end: np.ndarray) -> np.ndarray:
         """The forward algorithm over all words at once, for every language."""
-        forward = np.zeros((SPAN + 1, len(start), len(self.languages)))
-        forward[0] = 1
-        for place, length, rows, piece in find_pieces(piece_hashes(self.vocabulary),
-                                                      total, start, end):
-            forward[place, rows] += forward[place - length, rows] * self.share[piece]
-        return np.log(np.maximum(forward[end - start, np.arange(len(start))], 1e-300))
+        found = find_pieces(*piece_hashes(self.vocabulary), total, start, end)
+        return found.forward(np.log(self.share))[found.last]
 
     def predict(self, text: Column) -> Column:
         """Struct of ``lang`` and ``score``, the posterior probability of that language.
@@ -185,7 +203,7 @@ class LanguageModel:
             for column in batches:
                 langs, scores = [], []
                 for _, texts in groups(column, 2 << 20):
-                    lettered = np.diff(word_spans(texts)[2]) > 0
+                    lettered = np.diff(texts.find_words(NOT_LETTER).first) > 0
                     ascii_letters = texts.count_in(~NOT_LETTER & (np.arange(256) < 128))
                     for i in np.flatnonzero(lettered & (ascii_letters == 0)):
                         part = texts.data[texts.offset[i]:texts.offset[i + 1]].tobytes()

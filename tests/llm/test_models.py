@@ -1,13 +1,19 @@
 """Classifiers by their accuracy on held-out rows that the tests build."""
 
+import base64
+import math
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm.language import LanguageModel
+from paddock.llm.language import LanguageModel, WordScores, piece_hashes
 from paddock.llm.quality_model import QualityModel, document_statistics, drop_low_quality, \
     labelled_statistics
 from paddock.llm.toxicity import ToxicityModel, attacks
+from paddock.llm.words import groups
 
 DRAW = random.Random(7)
 
@@ -31,6 +37,22 @@ def test_language(spark):
     assert {r[0] for r in docs.select(nobody.predict(F.col("text"))["lang"]).collect()} == {"und"}
 
 
+def test_long_pieces_and_words_count_whole(tmp_path):
+    piece = "abcdefghijkl"
+    path = tmp_path / "pieces"
+    path.write_text(base64.b64encode(piece.encode()).decode() + " 0\n")
+    n = len(piece_hashes(str(path))[0])
+    model = LanguageModel(["aa"], np.full((n, 1), 1 / n), str(path))
+    for word in (piece, "x" + piece * 4, piece * 60):
+        (_, texts), = groups(pa.array([word]))
+        ways = [1]  # times n for each byte
+        for end in range(1, len(word) + 1):
+            whole = end >= 12 and word[end - 12:end] == piece
+            ways.append(ways[-1] + (ways[end - 12] * n ** 11 if whole else 0))
+        expected = math.log(ways[-1]) - len(word) * math.log(n)
+        assert WordScores(model).score(texts)[0, 0] == pytest.approx(expected, rel=1e-5)
+
+
 def test_quality(spark):
     rows = [(i, sentence(["lo", "mi", "ra", "tu"], 60) if i % 2 else "### $$$ BUY!! " * (10 + i), i % 2)
             for i in range(80)]
