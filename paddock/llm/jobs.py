@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.config import apply_job_conf, materialize
 from paddock.llm.decontamination import contaminated
+from paddock.llm.divergence import source_divergence
 from paddock.llm.language import LanguageModel
+from paddock.llm.manifest import fold, leaf_hash, prove, siblings
+from paddock.llm.mixing import mixed_amounts
 from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.packing import pack_documents
 from paddock.llm.quality_model import QualityModel, document_statistics
@@ -114,3 +118,32 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     score = QualityModel.fit(measured.join(known, "doc_id")).score(F.col("statistics"))
     return (measured.select("doc_id", held_out.alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Prove every document against one hash of them all, and find altered ones.
+
+    Documents whose id has a checksum that three divides are presented with their text
+    in lower case; their proofs fail wherever that changes them.
+    """
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaf = leaf_hash(*columns)
+    leaves = corpus_table(spark, root, "documents").select(
+        "doc_id", "lang", leaf.alias("leaf"),
+        F.when(altered, leaf_hash(*columns[:-1], lower)).otherwise(leaf).alias("presented"))
+    return (prove(leaves, "doc_id", "lang", "leaf")
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"),
+                    fold(F.col("presented"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents to target weights and say how much of each is taken."""
+    return mixed_amounts(corpus_table(spark, root, "documents"))
+
+
+def divergence_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the word use of the sources of each language."""
+    return source_divergence(corpus_table(spark, root, "documents"))
