@@ -27,7 +27,8 @@ def to_int(c: Column | str) -> Column:
 
 def number_to_int(c: Column | str) -> Column:
     """A number given as text ('3' or '3.0') made int; null when not numeric."""
-    return _c(c).try_cast("double").try_cast("int")
+    c = _c(c).cast("string")
+    return F.when(c.rlike(r"^\s*[+-]?\d+(\.\d*)?\s*$"), c.try_cast("double").try_cast("int"))
 
 
 def to_date(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ Jobs that write (snapshots, staging, warehouse) put their output below
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,14 @@ from paddock.operators import aggregates, asof, filters, joins, sets, windows
 from paddock.plans import (
     checks,
     lap_analysis,
+    lap_telemetry,
     loads,
     model,
     race_tables,
     season_reports,
     staged_races,
     telemetry,
+    warehouse,
 )
 from paddock.schemas import CAR_KEY, LAP_KEY, SESSION_KEY
 from paddock.sources import payloads as pl
@@ -53,6 +56,9 @@ from paddock.streaming.ingest import PayloadIngest
 DEFAULT_WATERMARK = _dt.date(2021, 7, 1)
 DEFAULT_SEASONS = (2022, 2024)
 
+LOAD_REPORT = ("table_name string, load_mode string, inserted bigint, updated bigint,"
+               " row_count bigint")
+
 
 # ---------------------------------------------------------------- payloads
 
@@ -496,6 +502,32 @@ def full_then_incremental_load(spark: SparkSession, root: str, area: str | None
     return staged_races.staged_entries(spark, area).drop("race_date")
 
 
+def race_load(spark: SparkSession, root: str, area: str | None = None,
+              extract_date: _dt.date | None = None) -> DataFrame:
+    """The daily race load: bring the tables that the last run left up to what has landed."""
+    classified = materialize(classified_payloads(spark, root).drop("body"))
+    extract_date = extract_date or run_date()
+    counts = loads.scheduled_race_load(spark, classified, area or job_area(spark, "daily_race_load", root),
+                                       extract_date)
+    return spark.createDataFrame(counts, LOAD_REPORT)
+
+
+def scheduled_loads(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
+    """Replay the race load as it would have run at the end of each year of fetches.
+
+    Starts with empty tables; each run sees what had landed by then.
+    """
+    area = area or f"{job_area(spark, 'scheduled_loads', root)}/{uuid.uuid4().hex}"
+    classified = materialize(classified_payloads(spark, root).drop("body"))
+    years = sorted(r[0] for r in classified.select(F.year("fetched_at")).distinct().collect())
+    counts = []
+    for year in years:
+        seen = classified.filter(F.year("fetched_at") <= year)
+        counts += [(year, *row) for row in
+                   loads.scheduled_race_load(spark, seen, area, _dt.date(year, 12, 31))]
+    return spark.createDataFrame(counts, f"run_year int, {LOAD_REPORT}")
+
+
 def write_snapshot(spark: SparkSession, root: str, area: str | None = None,
                    extract_date: _dt.date | None = None) -> DataFrame:
     """Write the qualifying table as a dated Full snapshot and read it back as text."""
@@ -541,6 +573,12 @@ def model_refresh(spark: SparkSession, root: str, area: str | None = None) -> Da
     return loads.model_refresh(spark, materialize(_current(spark, root)), area)
 
 
+def warehouse_load(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
+    """Load the dashboards' warehouse and return each driver's race weekends."""
+    area = area or job_area(spark, "dashboards", root)
+    return warehouse.load_warehouse(spark, materialize(_current(spark, root)), area)
+
+
 def full_telemetry_load(spark: SparkSession, root: str, area: str | None = None,
                         extract_date: _dt.date | None = None) -> DataFrame:
     """Build both telemetry tables for every session and write Full snapshots."""
@@ -602,3 +640,48 @@ def lap_positions(spark: SparkSession, root: str) -> DataFrame:
     """Race position of every car at the end of each lap."""
     laps = scan_session_tables(spark, root, "laps", "R", [*LAP_KEY, "Time"]).distinct()
     return lap_analysis.lap_positions(laps)
+
+
+def telemetry_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Each lap with its tyre, weather and a summary of the car's sensor readings."""
+    apply_job_conf(spark)
+    laps = _distinct_laps(spark, root, "LapStartTime", "Time", "LapTime", "Compound")
+    weather = read_table(spark, root, "weather", [*SESSION_KEY, "Time", "TrackTemp", "Rainfall"]).distinct()
+    return lap_telemetry.telemetry_dashboard(laps, weather, read_table(spark, root, "samples"))
+
+
+def fastest_lap_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Where around the track each car loses time to the pole lap."""
+    apply_job_conf(spark)
+    laps = scan_session_tables(spark, root, "laps", "Q",
+                               [*LAP_KEY, "LapTime", "LapStartTime", "Time"]).distinct()
+    samples = scan_session_tables(spark, root, "samples", "Q", [*CAR_KEY, "SessionTime", "Speed"])
+    return lap_telemetry.fastest_lap_trace(laps, samples)
+
+
+# ------------------------------------------------------------------- reports
+
+def standings_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Championship standings that post-race corrections changed."""
+    return season_reports.standings_restatement(materialize(_good(spark, root)))
+
+
+def driver_team_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which team each driver raced for, and when."""
+    return season_reports.driver_team_history(_current(spark, root))
+
+
+def teammate_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Finish and qualifying position of every driver against each team-mate."""
+    return season_reports.teammate_comparison(_current(spark, root))
+
+
+def lap_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Race lap records of each circuit and series."""
+    return season_reports.lap_record_history(_current(spark, root))
+
+
+def reconcile_result_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Differences between the results API and the timing feed."""
+    return checks.reconcile_result_sources(_current(spark, root),
+                                           read_table(spark, root, "session_results"))

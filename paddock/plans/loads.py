@@ -6,6 +6,8 @@ Each pipeline writes under one *area* folder:
 * ``{area}/snapshots``: dated CSV snapshots (``sources.snapshots``);
 * ``{area}/staging/<table>``: typed staging tables, versioned
   (``sources.store``), loaded from the snapshots;
+* ``{area}/tables``: entries and standings that race loads keep from run to
+  run, by season, with one record of what is current;
 * ``{area}/quarantine``: bad payloads with their reasons, by extract date;
 * ``{area}/model/<table>`` and ``{area}/warehouse/driver_standings``.
 
@@ -26,7 +28,8 @@ from paddock.operators.aggregates import load_watermark
 from paddock.operators.changes import capture_changes, upsert
 from paddock.plans import model, race_tables
 from paddock.sources import snapshots
-from paddock.sources.store import VersionedTable
+from paddock.sources.payloads import current_payloads, good_payloads, quarantine_payloads
+from paddock.sources.store import SeasonTables, VersionedTable
 from paddock.sources.warehouse import publish, replace_partition
 
 RESULT_KEY = ["series", "season_year", "race_round", "driver_no"]
@@ -117,7 +120,6 @@ def stage_snapshot(spark: SparkSession, area: str, table: str, load_type: str,
 
 def quarantine(classified: DataFrame, area: str, extract_date: _dt.date) -> str:
     """Keep bad payloads and their reasons, by extract date; returns the date's folder."""
-    from paddock.sources.payloads import quarantine_payloads
     return replace_partition(quarantine_payloads(classified), f"{area}/quarantine",
                              extract_date=extract_date.isoformat())
 
@@ -148,55 +150,99 @@ def full_race_load(spark: SparkSession, classified: DataFrame, current: DataFram
         counts, "table_name string, load_type string, extract_date date, row_count bigint")
 
 
+ENTRY_EXTRACTS = {
+    "qualifying": (race_tables.incremental_qualifying, INCREMENTAL_QUALIFYING_SCHEMA),
+    "results": (race_tables.incremental_results, INCREMENTAL_RESULTS_SCHEMA),
+}
+
+
+def race_load_tables(spark: SparkSession, area: str) -> SeasonTables:
+    """The staging and standings tables that race loads keep from run to run."""
+    return SeasonTables(spark, f"{area}/tables")
+
+
 def incremental_race_load(spark: SparkSession, current: DataFrame, area: str,
                           extract_date: _dt.date) -> DataFrame:
     """Incremental load of the qualifying and results staging tables.
 
     For each table: the watermark is the latest race date already staged;
     newer rows are extracted, written as an Incremental snapshot, read back
-    typed, compared with staging by key and upserted as a new staging
-    version. An empty change set stops that table's load. Standings of the
-    affected seasons are recomputed and republished. Returns one row per
-    table and change kind with a non-zero count; a replay returns none.
+    typed and compared with staging by key. Both tables and the standings of
+    affected seasons become current together (``commit_changes``). Returns one
+    row per table and change kind with a non-zero count; a replay returns none.
     """
     current = materialize(current)
-    plans = {
-        "qualifying": (race_tables.incremental_qualifying, INCREMENTAL_QUALIFYING_SCHEMA),
-        "results": (race_tables.incremental_results, INCREMENTAL_RESULTS_SCHEMA),
-    }
+    tables = race_load_tables(spark, area)
+    changed: dict[str, DataFrame] = {}
     counts: list[tuple[str, str, int]] = []
-    changed_results = None
-    for name, (extract, schema) in plans.items():
-        store = VersionedTable(spark, f"{area}/staging/{name}")
-        state = store.read(schema)
+    for name, (extract, schema) in ENTRY_EXTRACTS.items():
+        state = tables.read(name, schema)
         watermark = load_watermark(state, "quali_date").first()["watermark"]
         snapshots.write_snapshot(extract(current, watermark), f"{area}/snapshots", name,
                                  "Incremental", extract_date)
         incoming = snapshots.read_snapshot(spark, f"{area}/snapshots", name, "Incremental",
                                            extract_date, schema, failfast=True)
-        changes = capture_changes(incoming, state, RESULT_KEY)
+        changes = materialize(capture_changes(incoming, state, RESULT_KEY))
         per_kind = changes.groupBy("change").count().collect()
-        if not per_kind:
-            continue
-        counts += [(name, r["change"], r["count"]) for r in per_kind]
-        store.write(upsert(state, changes.drop("change"), RESULT_KEY))
-        if name == "results":
-            changed_results = changes
-    if changed_results is not None:
-        refresh_standings(spark, current, changed_results.select("season_year").distinct(), area)
+        if per_kind:
+            counts += [(name, r["change"], r["count"]) for r in per_kind]
+            changed[name] = changes.drop("change")
+    commit_changes(tables, changed, current)
     return spark.createDataFrame(counts, "table_name string, change string, rows bigint")
 
 
-def refresh_standings(spark: SparkSession, current: DataFrame, seasons: DataFrame,
-                      area: str) -> None:
-    """Recompute and republish both standings tables for ``seasons`` (all
-    series), replacing only their warehouse partitions."""
-    scoped = current.join(seasons, "season_year", "left_semi")
-    calendar = race_tables.season_calendar(scoped)
-    tables = {"driver_standings": model.driver_standings(calendar, scoped),
-              "constructor_standings": model.constructor_standings(calendar, scoped)}
-    for name, df in tables.items():
-        publish(df.select(*PUBLISHED[name]), f"{area}/warehouse/{name}")
+def upserted(tables: SeasonTables, name: str, schema: T.StructType, changes: DataFrame,
+             keys: list[str], order_by: list[str] | None = None) -> DataFrame:
+    """The seasons of table ``name`` that ``changes`` touch, with the changes applied."""
+    seasons = [r[0] for r in changes.select("season_year").distinct().collect()]
+    return upsert(tables.read(name, schema, seasons), changes, keys, order_by)
+
+
+def commit_changes(tables: SeasonTables, changed: dict[str, DataFrame], current: DataFrame) -> None:
+    """Upsert changed entries and make them current together with their standings.
+
+    Both standings tables are recomputed for the seasons whose results changed.
+    Without changes nothing is written. A load that stops before the commit has
+    changed nothing; repeating it makes it good.
+    """
+    new = {name: upserted(tables, name, ENTRY_EXTRACTS[name][1], rows, RESULT_KEY)
+           for name, rows in changed.items()}
+    if "results" in changed:
+        seasons = changed["results"].select("season_year").distinct()
+        scoped = current.join(seasons, "season_year", "left_semi")
+        calendar = race_tables.season_calendar(scoped)
+        new["driver_standings"] = model.driver_standings(calendar, scoped)
+        new["constructor_standings"] = model.constructor_standings(calendar, scoped)
+    if new:
+        tables.commit(new)
+
+
+def scheduled_race_load(spark: SparkSession, classified: DataFrame, area: str,
+                        extract_date: _dt.date) -> list[tuple[str, str, int, int, int]]:
+    """One run of the race load on the tables that the last run left.
+
+    ``classified`` are all payloads landed by then. Both entry tables are brought
+    up to the current payloads, whatever the date of a race, so that late races
+    and corrections to earlier ones are not lost; nothing is deleted. The load is
+    Full if both tables were empty. Bad payloads are quarantined, and changes
+    written as a snapshot before they are applied. Returns per table: name, load
+    type, inserted, updated and stored rows.
+    """
+    quarantine(classified, area, extract_date)
+    current = materialize(current_payloads(good_payloads(classified)))
+    tables = race_load_tables(spark, area)
+    found = {name: materialize(capture_changes(extract(current), tables.read(name, schema), RESULT_KEY))
+             for name, (extract, schema) in ENTRY_EXTRACTS.items()}
+    stored = {name for name, _ in tables.parts()}
+    load_type = "Incremental" if stored & found.keys() else "Full"
+    counts = {name: {r["change"]: r["count"] for r in rows.groupBy("change").count().collect()}
+              for name, rows in found.items()}
+    changed = {name: rows.drop("change") for name, rows in found.items() if counts[name]}
+    for name, rows in changed.items():
+        snapshots.write_snapshot(rows, f"{area}/snapshots", name, load_type, extract_date)
+    commit_changes(tables, changed, current)
+    return [(name, load_type, counts[name].get("insert", 0), counts[name].get("update", 0),
+             tables.read(name, schema).count()) for name, (_, schema) in ENTRY_EXTRACTS.items()]
 
 
 def build_model(current: DataFrame) -> dict[str, DataFrame]:
@@ -273,14 +319,3 @@ def telemetry_load(spark: SparkSession, tables: dict[str, DataFrame], gaps: Data
         metrics = seen.get
         counts += [(name, t, int(metrics[t])) for t in RECORD_TYPES if metrics[t]]
     return spark.createDataFrame(counts, "table_name string, record_type string, rows bigint")
-
-
-def upsert_table(store: VersionedTable, changes: DataFrame, keys: list[str],
-                 order_by: list[str] | None = None) -> int:
-    """Upsert ``changes`` into the current version of ``store`` and write the
-    result as the next version; the version being read is never overwritten.
-    Returns the new version number."""
-    current = store.read()
-    if current is None:
-        raise ValueError(f"no committed version under {store.base}")
-    return store.write(upsert(current, changes, keys, order_by))

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.operators.changes import capture_changes, upsert
+from paddock.config import materialize
+from paddock.operators.changes import capture_changes
 from paddock.operators.joins import events_by_round
 from paddock.plans import loads, race_tables
 from paddock.sources import snapshots
-from paddock.sources.store import VersionedTable
 
 ENTRY_KEY = ["series", "season_year", "race_round", "car_no"]
 ENTRY_SCHEMA = T.StructType([
@@ -53,39 +53,48 @@ def load_full(spark: SparkSession, classified: DataFrame, current: DataFrame, re
                              position="finish_pos", start_pos="start_pos", points="race_points")
                     .filter(F.col("race_date") <= until), ENTRY_SCHEMA),
     }
-    for name, (rows, schema) in tables.items():
-        snapshots.write_snapshot(rows, f"{area}/snapshots", name, "Full", extract_date)
-        loads.stage_snapshot(spark, area, name, "Full", extract_date, schema)
+    staged = {name: _snapshot(spark, rows, area, name, "Full", extract_date, schema)
+              for name, (rows, schema) in tables.items()}
+    loads.race_load_tables(spark, area).commit(staged, whole=True)
+
+
+def _snapshot(spark: SparkSession, rows: DataFrame, area: str, name: str, load_type: str,
+              extract_date: _dt.date, schema: T.StructType) -> DataFrame:
+    """Write ``rows`` as a snapshot and read it back typed."""
+    snapshots.write_snapshot(rows, f"{area}/snapshots", name, load_type, extract_date)
+    return snapshots.read_snapshot(spark, f"{area}/snapshots", name, load_type, extract_date, schema,
+                                   failfast=True)
 
 
 def load_newer(spark: SparkSession, current: DataFrame, area: str, extract_date: _dt.date) -> None:
     """Upsert the races after the latest one staged in either table.
 
-    With nothing staged every race is loaded; without changes nothing is written
-    to staging, so a repeated load leaves it as it is.
+    Both tables become current together, so a load stopped halfway is repeated with
+    the same watermark. With nothing staged every race is loaded; without changes
+    nothing is written to staging, so a repeated load leaves it as it is.
     """
     latest = staged_entries(spark, area).agg(F.max("race_date")).first()[0]
-    tables = {
+    newer = {
         "qualifying": _entries(race_tables.incremental_qualifying(current, latest),
                                car_no="driver_no", race_date="quali_date", position="quali_pos"),
         "results": _entries(race_tables.incremental_results(current, latest), car_no="driver_no",
                             race_date="quali_date", position="finishing_pos",
                             start_pos="start_pos", points="points"),
     }
-    for name, rows in tables.items():
-        snapshots.write_snapshot(rows, f"{area}/snapshots", name, "Incremental", extract_date)
-        incoming = snapshots.read_snapshot(spark, f"{area}/snapshots", name, "Incremental",
-                                           extract_date, ENTRY_SCHEMA, failfast=True)
-        store = VersionedTable(spark, f"{area}/staging/{name}")
-        staged = store.read(ENTRY_SCHEMA)
-        changes = capture_changes(incoming, staged, ENTRY_KEY)
+    tables = loads.race_load_tables(spark, area)
+    changed = {}
+    for name, rows in newer.items():
+        incoming = _snapshot(spark, rows, area, name, "Incremental", extract_date, ENTRY_SCHEMA)
+        changes = materialize(capture_changes(incoming, tables.read(name, ENTRY_SCHEMA), ENTRY_KEY))
         if not changes.isEmpty():
-            store.write(upsert(staged, changes.drop("change"), ENTRY_KEY))
+            changed[name] = loads.upserted(tables, name, ENTRY_SCHEMA, changes.drop("change"), ENTRY_KEY)
+    if changed:
+        tables.commit(changed)
 
 
 def staged_entries(spark: SparkSession, area: str) -> DataFrame:
     """Both staged tables, with ``table_name``."""
-    qualifying, results = (
-        VersionedTable(spark, f"{area}/staging/{name}").read(ENTRY_SCHEMA)
-        .select(F.lit(name).alias("table_name"), "*") for name in TABLES)
+    tables = loads.race_load_tables(spark, area)
+    qualifying, results = (tables.read(name, ENTRY_SCHEMA).select(F.lit(name).alias("table_name"), "*")
+                           for name in TABLES)
     return qualifying.unionByName(results)

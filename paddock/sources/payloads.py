@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock import schemas
 from paddock.functions import to_int
@@ -58,25 +59,28 @@ def scan_payload_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_payloads(landed: DataFrame) -> DataFrame:
-    """Add what the body holds, parsed once per row.
+    """Add what the body holds.
 
     ``doc`` is the body in the declared schema, ``parsed`` whether the body is
-    one JSON object with nothing after it, whatever its fields, and
-    ``mrdata_keys`` the number of keys of its MRData object (null without one).
-    Filters on these columns would repeat the parse if Spark could push them
-    below it; the explode of a single-element array keeps them above.
+    one JSON object with nothing before or after it but white space, and
+    ``has_mrdata`` whether its MRData object has keys.
+    A body with a race table is read once; only others are read again, to
+    tell why. Inside brackets, text after the object makes the whole array
+    malformed, so the array is parsed and its only element taken. Filters on
+    these columns would repeat the parse if Spark could push them below it;
+    the explode of a single-element array keeps them above.
     """
-    doc = F.from_json("body", schemas.BODY,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    # Inside brackets, text after the object makes the whole array malformed.
-    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
-    keys = F.size(F.json_object_keys(F.get_json_object("body", "$.MRData")))
-    content = F.struct(
-        doc.alias("doc"),
-        F.coalesce(alone & F.ltrim("body").startswith("{"), F.lit(False)).alias("parsed"),
-        F.when(keys >= 0, keys).alias("mrdata_keys"))
-    return (landed.select("*", F.explode(F.array(content)).alias("_content"))
-            .select(*landed.columns, "_content.*"))
+    inside = F.concat(F.lit("["), "body", F.lit("]"))
+    docs = landed.select("*", F.explode(F.array(F.from_json(inside, T.ArrayType(schemas.BODY))))
+                         .alias("_docs"))
+    doc = F.when(F.size("_docs") == 1, F.col("_docs")[0])
+    sound = doc["MRData"]["RaceTable"].isNotNull()
+    alone = (F.json_array_length(inside) == 1) & F.col("body").rlike(r"^\s*\{")
+    keys = F.size(F.json_object_keys(F.get_json_object("body", "$.MRData"))) > 0
+    return docs.select(
+        *landed.columns, doc.alias("doc"),
+        F.when(sound, True).otherwise(F.coalesce(alone, F.lit(False))).alias("parsed"),
+        F.when(sound, True).otherwise(keys).alias("has_mrdata"))
 
 
 def _any_null(x: Column, paths: tuple[str, ...]) -> Column:
@@ -115,7 +119,7 @@ def reject_reason(df: DataFrame) -> Column:
     races = doc["MRData"]["RaceTable"]["Races"]
     return (F.when(~F.col("http_status").between(200, 299), F.lit("http_status"))
             .when(~F.col("parsed"), F.lit("malformed_json"))
-            .when(F.coalesce("mrdata_keys", F.lit(0)) == 0, F.lit("empty_mrdata"))
+            .when(~F.coalesce("has_mrdata", F.lit(False)), F.lit("empty_mrdata"))
             .when(races.isNull() | (F.size(races) == 0), F.lit("empty_races"))
             .when(_missing_key(doc, F.col("endpoint")), F.lit("missing_key")))
 

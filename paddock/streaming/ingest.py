@@ -2,14 +2,14 @@
 
 The landed folder is read as a file stream with the declared schema. Each
 micro-batch is parsed once, quarantined, flattened by the incremental rules
-(null watermark) and merged into versioned tables. A race's rows always come
+(null watermark) and merged into tables stored by season. A race's rows always come
 from one payload, the newest (fetched_at, then fetch_id): a late-landed older
 fetch never wins, a replay changes nothing, and an entry that a newer fetch
 withdraws is gone, whatever the order of the batches.
 
-Each batch writes version ``v=<batch id>`` built from the latest version
-before it, so a batch re-run after a failure rewrites its own version from
-the same input. The stream checkpoint records which files were consumed: a
+Each batch rewrites only the seasons it holds, and makes both tables current in
+one commit named by the batch id. A batch re-run after a failure starts again
+from the commit before its own. The stream checkpoint records which files were consumed: a
 restart resumes with unseen files only.
 """
 
@@ -18,14 +18,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock import schemas
 from paddock.plans import race_tables
 from paddock.sources import payloads as pl
-from paddock.sources.store import VersionedTable, is_file
+from paddock.plans.loads import INCREMENTAL_QUALIFYING_SCHEMA, INCREMENTAL_RESULTS_SCHEMA
+from paddock.sources.store import SeasonTables, is_file
 
 RACE_KEY = ["series", "season_year", "race_round"]
 VERSION = ["fetched_at", "fetch_id"]
+TABLE_SCHEMAS = {name: T.StructType([*schema, T.StructField("fetched_at", T.TimestampType()),
+                                     T.StructField("fetch_id", T.LongType())])
+                 for name, schema in (("results", INCREMENTAL_RESULTS_SCHEMA),
+                                      ("qualifying", INCREMENTAL_QUALIFYING_SCHEMA))}
 
 
 def with_race_versions(entries: DataFrame, current: DataFrame, endpoint: str) -> DataFrame:
@@ -54,8 +60,7 @@ class PayloadIngest:
         self.target = target.rstrip("/")
         self.checkpoint = checkpoint
         self.max_files = max_files_per_trigger
-        self.results = VersionedTable(spark, f"{self.target}/results")
-        self.qualifying = VersionedTable(spark, f"{self.target}/qualifying")
+        self.tables = SeasonTables(spark, f"{self.target}/tables")
 
     def _stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.RACE_PAYLOADS)
@@ -70,10 +75,11 @@ class PayloadIngest:
         # Landing folders may nest files in sub-folders (by day, by batch).
         return reader.option("recursiveFileLookup", "true").parquet(source)
 
-    def _merge(self, store: VersionedTable, rows: DataFrame, batch_id: int) -> None:
-        stored = store.read(before=batch_id)
-        store.write(newest_per_race(rows if stored is None else stored.unionByName(rows)),
-                    version=batch_id)
+    def _merged(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The seasons of ``table`` that ``rows`` are in, each race from its newest payload."""
+        seasons = [r[0] for r in rows.select("season_year").distinct().collect()]
+        stored = self.tables.read(table, TABLE_SCHEMAS[table], seasons, before=batch_id)
+        return newest_per_race(stored.unionByName(rows))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         classified = pl.classify_payloads(batch).persist()
@@ -83,9 +89,9 @@ class PayloadIngest:
             current = pl.current_payloads(pl.good_payloads(classified))
             results = race_tables.incremental_results(current, None, keep_version=True)
             qualifying = race_tables.incremental_qualifying(current, None, keep_version=True)
-            self._merge(self.results, with_race_versions(results, current, "results"), batch_id)
-            self._merge(self.qualifying, with_race_versions(qualifying, current, "qualifying"),
-                        batch_id)
+            self.tables.commit({
+                name: self._merged(name, with_race_versions(rows, current, name), batch_id)
+                for name, rows in (("results", results), ("qualifying", qualifying))}, batch_id)
         finally:
             classified.unpersist()
 
@@ -109,19 +115,14 @@ class PayloadIngest:
         """
         return self._writer().trigger(processingTime=every).start()
 
+    def _read(self, table: str, columns: list[str]) -> DataFrame:
+        return (self.tables.read(table, TABLE_SCHEMAS[table]).filter("race_id is not null")
+                .select(*columns))
+
     def read_results(self) -> DataFrame:
         """The results table after the processed batches, in the incremental layout."""
-        df = self.results.read()
-        if df is None:
-            return self.spark.createDataFrame([], _results_schema())
-        return df.filter("race_id is not null").select(*race_tables.INCREMENTAL_RESULTS_COLUMNS)
-
-    def read_qualifying(self) -> DataFrame | None:
-        df = self.qualifying.read()
-        return None if df is None else df.filter("race_id is not null").select(
-            *race_tables.INCREMENTAL_QUALIFYING_COLUMNS)
-
+        return self._read("results", race_tables.INCREMENTAL_RESULTS_COLUMNS)
 
-def _results_schema():
-    from paddock.plans.loads import INCREMENTAL_RESULTS_SCHEMA
-    return INCREMENTAL_RESULTS_SCHEMA
\ No newline at end of file
+    def read_qualifying(self) -> DataFrame:
+        """The qualifying table after the processed batches, in the incremental layout."""
+        return self._read("qualifying", race_tables.INCREMENTAL_QUALIFYING_COLUMNS)

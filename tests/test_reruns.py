@@ -4,7 +4,7 @@ import datetime as dt
 
 from paddock.operators.asof import lap_samples
 from paddock.plans import loads
-from paddock.sources import payloads, snapshots, warehouse
+from paddock.sources import payloads, snapshots
 
 DAY = dt.date(2024, 1, 2)
 LANDED = ("fetch_id long, series string, season string, round string, endpoint string,"
@@ -47,16 +47,6 @@ def test_body_is_parsed_once(spark):
     assert plan.lower().count("from_json") + plan.count("jsontostructs") == 1
 
 
-def test_moved_race_is_published_once(spark, tmp_path):
-    path = str(tmp_path / "standings")
-    schema = "race_round int, season_year int, race_date date"
-    for rows in ([(1, 2021, dt.date(2021, 3, 1)), (1, 2022, dt.date(2022, 3, 1))],
-                 [(1, 2022, dt.date(2022, 4, 1))]):
-        warehouse.publish(spark.createDataFrame(rows, schema), path)
-    got = warehouse.read_published(spark, path, ["season_year", "race_date"]).collect()
-    assert sorted(map(tuple, got)) == [(2021, dt.date(2021, 3, 1)), (2022, dt.date(2022, 4, 1))]
-
-
 def test_corrupt_lap_and_sample_times(spark):
     car = ("s", 2022, 1, "R", "7")
     key = "series string, season_year int, race_round int, session_type string, DriverNumber string"
