@@ -83,10 +83,9 @@ class ItemSearch:
                     continue
                 edits = len(item) // self.per_edit
                 begin = end + 1 - high
-                slot = (number, begin // (edits + 1))
-                if slot in seen or found.get(number, (1,))[0] == 0:
+                if (number, begin) in seen or found.get(number, (1,))[0] == 0:
                     continue
-                seen.add(slot)
+                seen.add((number, begin))
                 low = max(0, begin - edits)
                 part = text[low:begin + len(item) + edits]
                 distance, stop = closest(item, part)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.config import materialize
 from paddock.llm.words import NOT_LETTER, Texts, groups, mix, span_hash
 
 # Words of the grammar in English, German, French and Spanish.
@@ -144,7 +145,7 @@ def learn_insults(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                      pa.array(np.tile(mark, len(keys))[at])], names=["key", "context", "label"])
 
     seen = rows.mapInArrow(count, "key long, context long, label long").distinct()
-    stems = seen.groupBy("key").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count("*").alias("n"))
+    stems = materialize(seen.groupBy("key").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count("*").alias("n")))
     total = stems.agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"),
                       F.count("*").alias("stems")).first()
     if not total["toxic"]:
@@ -153,7 +154,7 @@ def learn_insults(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     share = F.col("toxic") / F.col("n")
     surprise = F.col("toxic") * F.log(share / base)  # log odds against chance, at least
     found = (stems.where((share > 0.9) & (surprise > float(np.log(total["stems"]))))
-             .orderBy(F.desc("toxic"), "key").limit(20_000).collect())
+             .collect())  # few: each must recur in the bounded sample
     key = np.array([r["key"] for r in found], np.int64).view(np.uint64)
     odds = np.array([np.log((r["toxic"] + 0.5) / (r["n"] - r["toxic"] + 0.5)) for r in found])
     order = np.argsort(key)

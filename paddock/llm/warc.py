@@ -9,6 +9,7 @@ the start of each file, by pointer jumping, keeps the true records alone.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from paddock.config import checkpoint_root, materialize
 from paddock.llm.small import broadcast_if_few
 
 MAGIC = "WARC/1.0\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 END = "\r\n\r\n"  # of a header, and after a payload
 
 _DIGITS, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -57,13 +59,16 @@ def write_archive(pages: DataFrame, folder: str, id: str = "page_id", url: str =
     again = F.col("refers_to").isNotNull()
     payload = F.when(again, "").otherwise(F.col("payload"))
 
+    written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def line(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
     header = F.concat(
         F.lit(MAGIC), line("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.format_string("<urn:page:%d>", "page")),
-        F.when(again, line("WARC-Refers-To", F.format_string("<urn:page:%d>", "refers_to")))
+        line("WARC-Record-ID", F.format_string("<urn:page:%d>", "page")), line("WARC-Date", F.lit(written)),
+        F.when(again, F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)),
+                               line("WARC-Refers-To", F.format_string("<urn:page:%d>", "refers_to"))))
         .otherwise(""),
         line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", " ")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))),
@@ -84,7 +89,7 @@ def candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    return F.regexp_extract("header", rf"(?:^|\n){name}: ([^\r\n]*)", 1)
+    return F.regexp_extract("header", rf"(?i)(?:^|\n){name}:[ \t]*([^\r\n]*)", 1)
 
 
 def successors(parts: DataFrame) -> DataFrame:

@@ -85,6 +85,36 @@ def test_names_and_open_heads_leave_articles():
     assert main_text("<p>B<div class='sidebar'>menu</div><form>Name</form>", set()) == "B"
 
 
+def test_furniture_inside_and_after_articles_goes():
+    post = "<article><h1>T</h1><p>A</p>{}</article>{}"
+    comments = "<div id='comments'><article class='comment-body'>Nice</article><article>Me too</article></div>"
+    cards = "<div class='related'><article><h3>Other</h3>teaser</article></div>"
+    for inside, after in (("", comments), ("", cards), (comments, cards),
+                          ("<span class='advert'>Buy <span>now</span></span>", ""), ("<span hidden>x</span>", ""),
+                          ("<b style='display: none'>x</b>", ""), ("<p class='ad-text'>Buy</p>", "")):
+        assert main_text(post.format(inside, after), set()) == "T\nA"
+        # Also where all of it is in an element named like furniture.
+        assert main_text(f"<div class='share'>{post.format(inside, after)}</div>", set()) == "T\nA"
+
+
+def test_names_of_content_leave_it():
+    for part in ("<h2 id='related-work'>B</h2>", "<h2 id='how-to-search'>B</h2>", "<p class='comment'>B</p>",
+                 "<div class='market-share'>B</div>", "<p>B<span hidden></p>", "<p><i class='comment'>B</i></p>"):
+        assert main_text(f"<article><h1>T</h1>{part}<p>A</p></article>", set()) == "T\nB\nA"
+
+
+def test_layout_decides_on_doubtful_names(spark):
+    """Every page of one site has the same share-count box; on the other a few speak of market-share."""
+    box = "<article><p>Text {0}</p><div class='share-count'><div>{0} likes</div></div></article>"
+    free = "<article><p>Text {0}</p><div class='market-share'><div class='c{1}'>{0} %</div></div></article>"
+    rows = [(i, "http://a.com/", box.format(i)) for i in range(20)] + [
+        (i, "http://b.com/", free.format(i, "abcdefghij"[i % 10])) for i in range(20, 40)]
+    got = extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Text {i}" if i < 20 else f"Text {i}\n{i} %" for i in range(40)}
+    assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_headings_with_ids_make_no_branches(spark):
     rows = [("h", f"<div><h2 id='how-to-{word}'>How to {word}</h2><p>Text</p></div>")
             for word in ("install", "build", "run", "test")]

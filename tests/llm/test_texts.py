@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm.decontamination import closest, contaminated
+from paddock.llm.decontamination import ItemSearch, closest, contaminated
 from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.packing import pack_documents, plan
 from paddock.llm.repetition import COUNTS, drop_repetitive, measure
@@ -116,6 +116,19 @@ def test_edit_distance():
         assert closest(item, text)[0] == min(row)
 
 
+def test_search_misses_no_item():
+    """Every item with few enough edits is found, at its least distance."""
+    draw = random.Random(6)
+    for _ in range(300):
+        item = "".join(draw.choice("ab") for _ in range(draw.randint(30, 70)))
+        copy = list(item)
+        for _ in range(draw.randint(0, 4)):
+            copy[draw.randrange(len(copy))] = draw.choice(["", "a", "b", "aa"])
+        text = "".join(draw.choice("ab") for _ in range(40)) + "".join(copy) + "b" * draw.randint(0, 30)
+        least, found = closest(item, text)[0], ItemSearch([(1, item)], 20, 30).find(text)
+        assert [distance for distance, *_ in found.values()] == [least] * (least <= len(item) // 20)
+
+
 def test_leaks_with_edits(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards quietly watch it."
     edited = item.replace("quick", "quiet").upper()
