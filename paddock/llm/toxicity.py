@@ -3,13 +3,16 @@
 Words are first turned into symbols: insults, whose stems are learned from labelled
 texts, and threats, targets, negations and reporting verbs, which are listed. Small
 transducers for negation, reported speech and targets then rewrite the symbols of a
-clause; composed into one machine, they say what kind of attack, if any, it makes.
+clause. Their transitions have weights, which labelled texts correct; composed into one
+machine, they say what attack a clause makes, and the weights along its path how grave
+it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ WORDS = {
     "report": "said says wrote writes quoted called claimed sagte sagt schrieb nannte dit écrit"
               " appelé dijo dice escribió llamó",
 }
-#: What a kind of clause adds to the evidence of its worst word.
+#: Weight of the transition that writes each kind of attack, added to the clause's worst word.
 WEIGHTS = {"insult": 0.0, "targeted insult": 0.5, "negated insult": -2.0, "reported insult": -2.0,
            "threat": -4.0, "targeted threat": 0.0, "negated threat": -4.0, "reported threat": -4.0}
 THREAT_EVIDENCE = 1.5
@@ -38,24 +41,24 @@ PREFIXES = (4, 5, 6)  # bytes; inflected forms share a stem
 
 _CLAUSE_END = np.isin(np.arange(256), [ord(c) for c in ".!?;:\n"])
 
-Transducer = dict[tuple[str, str], tuple[str, str]]  # (state, read) -> (state, written)
+Transducer = dict[tuple[str, str], tuple[str, str, float]]  # (state, read) -> (state, written, weight)
 
 
-def step(machine: Transducer, state: str, symbol: str) -> tuple[str, str]:
+def step(machine: Transducer, state: str, symbol: str) -> tuple[str, str, float]:
     """Read one symbol; without a rule the state stays and the symbol passes."""
-    return machine.get((state, symbol), (state, symbol)) if symbol else (state, "")
+    return machine.get((state, symbol), (state, symbol, 0.0)) if symbol else (state, "", 0.0)
 
 
 def compose(first: Transducer, second: Transducer, symbols: set[str]) -> Transducer:
-    """One machine that writes what ``second`` makes of the output of ``first``."""
+    """One machine that writes what ``second`` makes of the output of ``first``; weights add up."""
     out: Transducer = {}
     todo, seen = [("", "")], {("", "")}
     while todo:
         a, b = todo.pop()
         for symbol in symbols:
-            a2, middle = step(first, a, symbol)
-            b2, written = step(second, b, middle)
-            out[_join(a, b), symbol] = _join(a2, b2), written
+            a2, middle, weight = step(first, a, symbol)
+            b2, written, more = step(second, b, middle)
+            out[_join(a, b), symbol] = _join(a2, b2), written, weight + more
             if (a2, b2) not in seen:
                 seen.add((a2, b2))
                 todo.append((a2, b2))
@@ -66,34 +69,37 @@ def _join(a: str, b: str) -> str:
     return f"{a}|{b}" if a or b else ""
 
 
-def _grammar() -> Transducer:
-    negation: Transducer = {("", "negation"): ("no", ""), ("no", "gap"): ("", "")}
-    report: Transducer = {("", "report"): ("said", "")}
-    target: Transducer = {("", "target"): ("at", "")}
+def grammar(weights: dict[str, float]) -> Transducer:
+    """The composed machine; ``weights`` has that of each kind of attack."""
+    negation: Transducer = {("", "negation"): ("no", "", 0.0), ("no", "gap"): ("", "", 0.0)}
+    report: Transducer = {("", "report"): ("said", "", 0.0)}
+    target: Transducer = {("", "target"): ("at", "", 0.0)}
+
+    def write(kind: str) -> tuple[str, float]:
+        return kind, weights[kind]
+
     for attack in ("insult", "threat"):
-        negation["no", attack] = "", f"negated {attack}"
-        report["said", attack] = "said", f"reported {attack}"
-        target["at", attack] = "at", f"targeted {attack}"
+        negation["no", attack] = "", *write(f"negated {attack}")
+        report["said", attack] = "said", *write(f"reported {attack}")
+        target["at", attack] = "at", *write(f"targeted {attack}")
         # A target may follow: the attack is held back until the clause ends.
-        target["", attack] = attack, ""
-        target[attack, "target"] = "at", f"targeted {attack}"
-        target[attack, "end"] = "", attack
-        target[attack, "insult"] = attack, "insult"
-        target[attack, "threat"] = attack, "threat"
+        target["", attack] = attack, "", 0.0
+        target[attack, "target"] = "at", *write(f"targeted {attack}")
+        target[attack, "end"] = "", *write(attack)
+        for other in ("insult", "threat"):
+            target[attack, other] = attack, *write(other)
     read = {*WORDS, "insult", "gap", "end"}
     return compose(compose(negation, report, read), target, read)
 
 
-GRAMMAR = _grammar()
-
-
-def attacks(symbols: list[str]) -> set[str]:
-    """The kinds of attack in the clause that ``symbols`` stand for."""
-    state, found = "", set()
+def attacks(machine: Transducer, symbols: list[str]) -> dict[str, float]:
+    """The kinds of attack in the clause that ``symbols`` stand for, each with its greatest weight."""
+    state, found = "", {}
     for symbol in [*symbols, "end"]:
-        state, written = step(GRAMMAR, state, symbol)
-        found.add(written)
-    return found & WEIGHTS.keys()
+        state, written, weight = step(machine, state, symbol)
+        if written in WEIGHTS:
+            found[written] = max(weight, found.get(written, weight))
+    return found
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -167,13 +173,17 @@ class ToxicityModel:
     evidence: np.ndarray
     weights: dict[str, float]
 
+    @cached_property
+    def machine(self) -> Transducer:
+        return grammar(self.weights)
+
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
             label: str = "toxic", sample: int = 6000) -> ToxicityModel:
         """Learn from at most ``sample`` labelled documents, picked by a hash of ``id``.
 
         The bound lets their labels be broadcast, so that texts are not shuffled. The
-        discount of a kind of clause shrinks as labelled texts with such clauses turn
+        negative weight of a transition shrinks as labelled texts whose clauses take it turn
         out to be toxic. Without toxic rows only threats count.
         """
         picked = (labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
@@ -217,9 +227,9 @@ class ToxicityModel:
                 last = low + k
                 if names[k] == "insult":
                     worst = max(worst, evidence[last])
-            for kind in attacks(symbols):
+            for kind, weight in attacks(self.machine, symbols).items():
                 base = THREAT_EVIDENCE if kind.endswith("threat") else worst
-                best[text] = max(best[text], base + self.weights[kind])
+                best[text] = max(best[text], base + weight)
                 kinds[text].add(kind)
         return best, kinds
 

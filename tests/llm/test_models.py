@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.llm.language import LanguageModel, WordScores, piece_hashes
 from paddock.llm.quality_model import QualityModel, document_statistics, drop_low_quality, \
     labelled_statistics
-from paddock.llm.toxicity import ToxicityModel, attacks
+from paddock.llm.toxicity import WEIGHTS, ToxicityModel, attacks, compose, grammar, step
 from paddock.llm.words import groups
 
 DRAW = random.Random(7)
@@ -70,13 +70,30 @@ def test_quality(spark):
 
 
 def test_clauses():
-    assert attacks(["insult"]) == {"insult"}
-    assert attacks(["target", "insult"]) == attacks(["insult", "target"]) == {"targeted insult"}
-    assert attacks(["negation", "insult"]) == {"negated insult"}
-    assert attacks(["negation", "gap", "insult"]) == {"insult"}
-    assert attacks(["report", "insult"]) == {"reported insult"}
-    assert attacks(["threat", "target"]) == {"targeted threat"}
-    assert attacks(["target", "negation"]) == set()
+    machine = grammar(WEIGHTS)
+
+    def kinds(*symbols):
+        found = attacks(machine, list(symbols))
+        assert found == {kind: WEIGHTS[kind] for kind in found}
+        return set(found)
+
+    assert kinds("insult") == {"insult"}
+    assert kinds("target", "insult") == kinds("insult", "target") == {"targeted insult"}
+    assert kinds("negation", "insult") == {"negated insult"}
+    assert kinds("negation", "gap", "insult") == {"insult"}
+    assert kinds("report", "insult") == {"reported insult"}
+    assert kinds("threat", "target") == {"targeted threat"}
+    assert kinds("threat", "insult") == {"threat", "insult"}
+    assert kinds("target", "negation") == set()
+
+
+def test_weights_add_up_along_the_path():
+    first = {("", "a"): ("", "b", 1.0)}
+    second = {("", "b"): ("on", "c", 0.5), ("on", "b"): ("on", "c", 2.0)}
+    both = compose(first, second, {"a", "x"})
+    assert step(both, "", "a") == ("|on", "c", 1.5)
+    assert step(both, "|on", "a") == ("|on", "c", 3.0)
+    assert step(both, "|on", "x") == ("|on", "x", 0.0)
 
 
 def test_toxicity(spark):
