@@ -39,6 +39,7 @@ from paddock.plans import (
     lap_telemetry,
     loads,
     model,
+    race_analysis,
     race_tables,
     season_reports,
     staged_races,
@@ -659,6 +660,22 @@ def fastest_lap_trace(spark: SparkSession, root: str) -> DataFrame:
     return lap_telemetry.fastest_lap_trace(laps, samples)
 
 
+def _race_laps(spark: SparkSession, root: str) -> DataFrame:
+    apply_job_conf(spark)
+    return scan_session_tables(spark, root, "laps", "R",
+                               [*LAP_KEY, "Time", "PitInTime", "PitOutTime"]).distinct()
+
+
+def race_overtakes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of order between two cars in every race."""
+    return race_analysis.race_overtakes(_race_laps(spark, root))
+
+
+def undercut_report(spark: SparkSession, root: str) -> DataFrame:
+    """Pit stops before the car ahead made its own, and whether they won the place."""
+    return race_analysis.undercut_report(_race_laps(spark, root))
+
+
 # ------------------------------------------------------------------- reports
 
 def standings_restatement(spark: SparkSession, root: str) -> DataFrame:
