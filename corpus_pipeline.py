@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.config import checkpoint_root, materialize
 from paddock.llm.decontamination import contaminated

@@ -76,7 +76,8 @@ def test_restated_standings(spark):
 def test_lap_records(spark):
     def run(*laps):
         return pl.current_payloads(good(spark, *[
-            (2021, i, f"2021-0{i}-01", [result("AAA", "1", "t", 1, "1", fastest=a), result("BBB", "2", "t", 2, "1", fastest=b)])
+            (2021, i, f"2021-0{i}-01", [
+                result("AAA", "1", "t", 1, "1", fastest=a), result("BBB", "2", "t", 2, "1", fastest=b)])
             for i, (a, b) in enumerate(laps, 1)]))
 
     current = run(("1:31.000", "1:30.000"), (None, None), ("1:30.000", "1:31.000"), ("1:29.999", "1:29.999"))

@@ -108,7 +108,8 @@ def test_telemetry_stacks_each_record_once(spark, kind):
     samples = spark.createDataFrame(
         [("f9", 2021, 1, kind, car, t, 9.0, 200.0, 5, 99.0) for car, t in
          (("1", 99), ("1", 100), ("1", 100), ("1", 500), ("SC", 5))],
-        f"{SESSION}, DriverNumber string, SessionTime long, RPM double, Speed double, nGear int, Throttle double")
+        f"{SESSION}, DriverNumber string, SessionTime long, RPM double, Speed double, nGear int,"
+        " Throttle double")
     schedule = spark.createDataFrame([("f9", 2021, 1, "Grand", dt.date(2021, 3, 1))],
                                      "series string, season_year int, RoundNumber int, EventName string, EventDate date")
     build = telemetry.quali_telemetry if kind == "Q" else telemetry.race_telemetry
@@ -148,7 +149,8 @@ def test_schedule_and_watermark(spark):
     assert sorted(r.RoundNumber for r in filters.championship_rounds(schedule, 2021, 2022).collect()) == [1, 2]
     assert filters.after_watermark(schedule, "EventDate", "2021-03-01").count() == 2
     assert filters.after_watermark(schedule, "EventDate", None).count() == 4
-    assert sorted(tuple(r)[1:] for r in aggregates.rounds_per_season(schedule).collect()) == [(2021, 2, 2), (2022, 1, 1)]
+    rounds = aggregates.rounds_per_season(schedule).collect()
+    assert sorted(tuple(r)[1:] for r in rounds) == [(2021, 2, 2), (2022, 1, 1)]
     assert tuple(aggregates.load_watermark(schedule, "EventDate").first()) == ("Incremental", dt.date(2022, 3, 1))
     assert tuple(aggregates.load_watermark(schedule.where("false"), "EventDate").first()) == ("Full", None)
 
