@@ -35,6 +35,7 @@ from paddock.functions import (
 from paddock.operators import aggregates, asof, filters, joins, sets, windows
 from paddock.plans import (
     checks,
+    forecasts,
     lap_analysis,
     lap_telemetry,
     loads,
@@ -702,3 +703,13 @@ def reconcile_result_sources(spark: SparkSession, root: str) -> DataFrame:
     """Differences between the results API and the timing feed."""
     return checks.reconcile_result_sources(_current(spark, root),
                                            read_table(spark, root, "session_results"))
+
+
+def podium_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver's chance of a podium before each race, and whether it came."""
+    return forecasts.podium_forecast(_current(spark, root))
+
+
+def driver_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Strength of drivers across teams and series, from qualifying against team-mates."""
+    return forecasts.driver_ratings(_current(spark, root))
