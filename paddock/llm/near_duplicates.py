@@ -165,16 +165,19 @@ def open_blocks(member: DataFrame, labels: DataFrame) -> DataFrame:
             .select("band", "value", "meets.first", "meets.second", "block", "doc", "component"))
 
 
-def links_across(blocks: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
+def links_across(blocks: DataFrame, sets: DataFrame, texts: DataFrame, size: int,
+                 percent: int) -> DataFrame:
     """Links between components inside each pair of blocks, enough to connect what is linked.
 
     Two members are compared where they first agree in a band, if their whole
     signatures agree nearly as often as linked documents do (the allowance of
-    0.2 is 4.5 standard deviations), unless earlier links connect them.
+    0.2 is 4.5 standard deviations), unless earlier links connect them. Signatures, in
+    ``sets``, go to the blocks first; ``texts`` follow only for members that agree so.
     """
     least = int((percent / 100 - 0.2) * band_count(percent) * BAND_WIDTH)
+    pair_of_blocks = ("band", "value", "first", "second")
 
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
+    def agreeing(key: tuple, table: pa.Table) -> list[tuple[int, int, int]]:
         band, first, second = key[0].as_py(), key[2].as_py(), key[3].as_py()
         doc = table["doc"].to_numpy()
         bands = np.stack(table["bands"].to_numpy(zero_copy_only=False))
@@ -188,7 +191,15 @@ def links_across(blocks: DataFrame, profiles: DataFrame, size: int, percent: int
             near &= (bands[right, :band] != bands[x, :band]).all(axis=1)
             near &= (doc[right] > doc[x]) | (first != second)
             found += [(-n, x, y) for n, y in zip(agree[near], right[near])]
-        sets: dict[int, np.ndarray] = {}
+        return found
+
+    def with_partner(key: tuple, table: pa.Table) -> pa.Table:
+        rows = {i for _, x, y in agreeing(key, table) for i in (x, y)}
+        return table.take(pa.array(sorted(rows), pa.int64()))
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        doc, component = table["doc"].to_numpy(), table["component"].to_numpy()
+        known: dict[int, np.ndarray] = {}
         root: dict[int, int] = {}
 
         def top(c: int) -> int:
@@ -197,13 +208,13 @@ def links_across(blocks: DataFrame, profiles: DataFrame, size: int, percent: int
             return c
 
         def shingles(i: int) -> np.ndarray:
-            if i not in sets:
+            if i not in known:
                 (_, texts), = groups(table["text"].slice(i, 1))
-                sets[i] = next(shingle_sets(texts, size))
-            return sets[i]
+                known[i] = next(shingle_sets(texts, size))
+            return known[i]
 
         links = []
-        for _, x, y in sorted(found):
+        for _, x, y in sorted(agreeing(key, table)):
             a, b = top(component[x]), top(component[y])
             if a != b and _similar(shingles(x), shingles(y), percent):
                 root[a] = b
@@ -211,7 +222,9 @@ def links_across(blocks: DataFrame, profiles: DataFrame, size: int, percent: int
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
-    return (blocks.join(profiles, "doc").groupBy("band", "value", "first", "second")
+    members = blocks.join(sets.select("doc", "bands"), "doc")
+    near = members.groupBy(*pair_of_blocks).applyInArrow(with_partner, members.schema)
+    return (near.join(texts, "doc").groupBy(*pair_of_blocks)
             .applyInArrow(compare, "a long, b long"))
 
 
@@ -242,16 +255,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
                .where("n > 1"))
     member = materialize(member.join(buckets, ["band", "value"]))
     texts = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
-    profiles = materialize(member.select("doc").distinct().join(sets.select("doc", "bands"), "doc")
-                           .join(texts, "doc"))
+    texts = materialize(member.select("doc").distinct().join(texts, "doc"))
 
     tried = member.where("doc != leader").select(
         F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
-    links = materialize(similar_pairs(tried, profiles, size, percent))
+    links = materialize(similar_pairs(tried, texts, size, percent))
     labels = materialize(connected_components(links))
     # In a bucket of two, the leader has met the only other member.
     blocks = open_blocks(member.where("n > 2"), labels)
-    more = materialize(links_across(blocks, profiles, size, percent))
+    more = materialize(links_across(blocks, sets, texts, size, percent))
     if not more.isEmpty():
         labels = materialize(connected_components(links.unionByName(more)))
 
