@@ -432,7 +432,7 @@ def normalize_circuits(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_races(spark: SparkSession, root: str) -> DataFrame:
     """Race entity table with each race's circuit id."""
-    return model.normalize_races(*_calendar_and_current(spark, root))
+    return model.normalize_races(_current(spark, root))
 
 
 def normalize_drivers(spark: SparkSession, root: str) -> DataFrame:

@@ -250,7 +250,7 @@ def build_model(current: DataFrame) -> dict[str, DataFrame]:
     calendar = race_tables.season_calendar(current)
     return {
         "normalize_circuits": model.normalize_circuits(current),
-        "normalize_races": model.normalize_races(calendar, current),
+        "normalize_races": model.normalize_races(current),
         "normalize_drivers": model.normalize_drivers(current),
         "normalize_teams": model.normalize_teams(current),
         "link_driver_qualifying": model.link_driver_qualifying(current),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions import to_date, to_int
+from paddock.functions import strip_utc_suffix, to_date, to_int
 from paddock.sources.payloads import flatten_entries, race_rows
 
 RACE_KEY = ["series", "season_year", "race_round"]
@@ -36,15 +36,13 @@ def normalize_circuits(current: DataFrame) -> DataFrame:
     })
 
 
-def normalize_races(calendar: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per calendar race with the circuit id of its results payload."""
-    # A deterministic pick (not an arbitrary first row), so a recomputed
-    # stage after an executor loss gives the same answer.
-    circuits = (race_rows(current.filter(F.col("endpoint") == "results"))
-                .groupBy(*RACE_KEY)
-                .agg(F.min("race.Circuit.circuitId").alias("circuit_ref")))
-    return calendar.join(circuits, RACE_KEY, "left").select(
-        *RACE_KEY, "race_name", "race_date", "race_time", "circuit_ref")
+def normalize_races(current: DataFrame) -> DataFrame:
+    """One row per race of the current results payloads, with its circuit id."""
+    race = F.col("race")
+    return race_rows(current.filter(F.col("endpoint") == "results")).select(
+        *RACE_KEY, race["raceName"].alias("race_name"), to_date(race["date"]).alias("race_date"),
+        strip_utc_suffix(race["time"]).alias("race_time"),
+        race["Circuit"]["circuitId"].alias("circuit_ref"))
 
 
 def _entries(current: DataFrame) -> DataFrame:

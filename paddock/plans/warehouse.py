@@ -82,7 +82,7 @@ def load_warehouse(spark: SparkSession, current: DataFrame, area: str) -> DataFr
     """
     calendar = race_tables.season_calendar(current)
     tables = {"circuits": model.normalize_circuits(current),
-              "races": model.normalize_races(calendar, current),
+              "races": model.normalize_races(current),
               "drivers": model.normalize_drivers(current), "teams": model.normalize_teams(current),
               FACTS: race_weekends(current, model.driver_standings(calendar, current))}
     folder = f"{area}/loads/{uuid.uuid4().hex}"
