@@ -1,5 +1,7 @@
 """Physical plans: no Python UDFs, no cartesian products, filters reach the scans."""
 
+import re
+
 import pytest
 
 from paddock import jobs
@@ -25,6 +27,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffled_plan(spark, name) -> str:
+    """The plan as for tables too large to broadcast, without column numbers."""
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return re.sub(r"#\d+L?", "", _plan(getattr(jobs, name)(spark, data_root("sf0.001"))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_samples_are_shuffled_once_to_meet_their_laps(spark):
+    # Two more shuffles are for the laps: to drop repeats, and to place them.
+    assert _shuffled_plan(spark, "lap_samples").count("Exchange hashpartitioning") == 3
+
+
 @pytest.mark.parametrize("name", PLANNED_JOBS)
 def test_plan_has_no_python_and_no_cartesian(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_root("sf0.001")))
