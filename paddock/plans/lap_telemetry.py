@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.asof import DEFAULT_BUCKET_MS, lap_samples, lap_weather
+from paddock.operators.asof import lap_samples, lap_weather
 from paddock.operators.windows import session_pole_lap
 from paddock.schemas import CAR_KEY, LAP_KEY, SESSION_KEY
 
@@ -18,9 +18,11 @@ def sample_summary(laps: DataFrame, samples: DataFrame) -> DataFrame:
     Samples are summed up by minute first, so a lap with corrupt times puts no more
     into an ordered window than a minute's samples, then one row per minute. Each
     minute knows its first and last gear, from which changes between minutes follow.
+    Samples already stand by car and minute when they have met their laps, so only the
+    minutes' sums are shuffled again.
     """
-    found = lap_samples(laps, samples, fields=("Speed", "Throttle", "nGear", "Brake"))
-    found = found.withColumn("minute", F.floor(F.col("SessionTime") / DEFAULT_BUCKET_MS))
+    found = lap_samples(laps, samples, fields=("Speed", "Throttle", "nGear", "Brake"),
+                        with_bucket=True).withColumnRenamed("bucket", "minute")
     order = Window.partitionBy(*LAP_KEY, "minute").orderBy("SessionTime")
     before = F.last("nGear", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
     geared = F.when(F.col("nGear").isNotNull(), F.col("SessionTime"))

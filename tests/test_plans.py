@@ -73,3 +73,9 @@ def test_sample_scan_reads_only_needed_columns(spark):
     for line in sample_scans:
         schema = line.split("ReadSchema: ")[1]
         assert "Brake" not in schema and "Source" not in schema and "Date" not in schema
+
+
+def test_dashboard_sums_up_minutes_where_samples_met_their_laps(spark):
+    plan = _shuffled_plan(spark, "telemetry_dashboard")
+    assert "minute" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*minute", plan)
