@@ -79,3 +79,8 @@ def test_dashboard_sums_up_minutes_where_samples_met_their_laps(spark):
     plan = _shuffled_plan(spark, "telemetry_dashboard")
     assert "minute" in plan
     assert not re.search(r"Exchange hashpartitioning\([^)]*minute", plan)
+
+
+def test_stacked_samples_are_not_hashed_before_they_are_placed(spark):
+    # Laps and weather readings have two aggregations each, samples none.
+    assert _shuffled_plan(spark, "stack_sources").count("HashAggregate") == 4
