@@ -53,3 +53,12 @@ def test_telemetry_counts_equal_the_written_snapshot(spark, tmp_path):
         for r in snap.groupBy("record_type").count().collect():
             read_back[(table, r["record_type"])] = r["count"]
     assert reported == read_back and reported
+
+
+def test_telemetry_snapshots_are_compressed(spark, tmp_path):
+    df = spark.createDataFrame([("lap", "a\nb"), ("sample", None)], "record_type string, team_name string")
+    loads.telemetry_load(spark, {"race_telemetry": df}, None, str(tmp_path), "Full", DAY)
+    files = [p.name for p in tmp_path.rglob("part-*")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    back = snapshots.read_snapshot(spark, f"{tmp_path}/snapshots", "race_telemetry", "Full", DAY)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
